@@ -1,0 +1,29 @@
+"""Joins whose broadcast side is checked before it is broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A dimension side up to this many rows is broadcast to every task; beyond it
+# the join stays a shuffle join, which adaptive execution may still turn into a
+# broadcast once it has measured the side, and whose skewed partitions it splits.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def fits_broadcast(small: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
+    """True when `small` has at most `limit` rows, counting no further than that."""
+    return small.limit(limit + 1).count() <= limit
+
+
+def checked_join(
+    big: DataFrame,
+    small: DataFrame,
+    on,
+    how: str = "inner",
+    limit: int = BROADCAST_ROW_LIMIT,
+) -> DataFrame:
+    """Join `big` to `small`, broadcasting `small` only if its row count is proven small."""
+    if fits_broadcast(small, limit):
+        small = F.broadcast(small)
+    return big.join(small, on, how)
