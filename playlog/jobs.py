@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlog.operators import audit, load
-from playlog.plans import loading, reports
+from playlog.operators import audit, extract, load
+from playlog.plans import loading, pages, reports
+from playlog.sources import pages as page_source
 from playlog.session import prepare, scratch_path
 from playlog.sources.store import create_store as create_store_tables
-from playlog.sources.store import read_flat_store
+from playlog.sources.store import empty_store, read_flat_store
 from playlog.sources.tables import read_table
 
 
@@ -157,3 +158,89 @@ def slot_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = _store(spark, tables_dir)
     return audit.slot_conflicts(load.valid_plays(read_table(spark, tables_dir, "plays")), store)
 
+
+
+# Pages --------------------------------------------------------------------------
+
+def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    return read_table(spark, tables_dir, "playlist_pages")
+
+
+def _extracted(spark: SparkSession, tables_dir: str, selected: DataFrame | None = None, roll_back_year: bool = False) -> DataFrame:
+    """Parse the pages once and write the result to a new folder for the queries to filter."""
+    chosen = _pages(spark, tables_dir) if selected is None else selected
+    stations = read_table(spark, tables_dir, "stations")
+    return extract.materialize(
+        extract.extract_pages(chosen, stations, roll_back_year), scratch_path(spark, "extracted")
+    )
+
+
+def scan_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return page_source.scan_pages(_pages(spark, tables_dir))
+
+
+def lookback_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return page_source.scan_pages(page_source.lookback_pages(_pages(spark, tables_dir))).select(
+        "page_id", "station", "url_offset", "fetched_at"
+    )
+
+
+def page_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return extract.page_status(extract.spread_pages(_pages(spark, tables_dir)))
+
+
+def page_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pages.page_dates(_extracted(spark, tables_dir))
+
+
+def schedule_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pages.schedule_rows(_extracted(spark, tables_dir))
+
+
+def track_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pages.track_split(_extracted(spark, tables_dir))
+
+
+def row_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pages.row_times(_extracted(spark, tables_dir))
+
+
+def parse_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pages.parse_pages(_extracted(spark, tables_dir))
+
+
+def reject_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pages.reject_rows(_extracted(spark, tables_dir))
+
+
+def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pages.reject_summary(_extracted(spark, tables_dir))
+
+
+def future_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pages.future_plays(_extracted(spark, tables_dir))
+
+
+def year_rollback_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pages.year_rollback_plays(_extracted(spark, tables_dir, roll_back_year=True))
+
+
+def refetch_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pages.refetch_changes(_extracted(spark, tables_dir))
+
+
+def weekly_page_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The weekly run over the given store: lookback pages, extracted and loaded."""
+    chosen = page_source.lookback_pages(_pages(spark, tables_dir))
+    return pages.load_extracted(_extracted(spark, tables_dir, chosen), _store(spark, tables_dir))
+
+
+def page_archive_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole archive loaded into an empty store in fetch order."""
+    return pages.load_extracted(_extracted(spark, tables_dir), empty_store(spark))
+
+
+def page_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    return page_source.page_coverage(read_table(spark, tables_dir, "stations"), _pages(spark, tables_dir))

@@ -50,32 +50,38 @@ def artist_play_counts(store: Store) -> DataFrame:
     )
 
 
-SONG_ORDER_MOST = [F.col("play_count").desc(), F.col("song_name").asc_nulls_first(), F.col("band_name").asc_nulls_first()]
-SONG_ORDER_LEAST = [F.col("play_count").asc(), F.col("song_name").asc_nulls_first(), F.col("band_name").asc_nulls_first()]
-ARTIST_ORDER_MOST = [F.col("song_count").desc(), F.col("band_name").asc_nulls_first()]
-ARTIST_ORDER_LEAST = [F.col("song_count").asc(), F.col("band_name").asc_nulls_first()]
+def song_order(most: bool):
+    """Plays descending (or ascending), then title and artist in code point order, nulls first."""
+    count = F.col("play_count").desc() if most else F.col("play_count").asc()
+    return [count, F.col("song_name").asc_nulls_first(), F.col("band_name").asc_nulls_first()]
+
+
+def artist_order(most: bool):
+    """Songs descending (or ascending), then artist name in code point order, nulls first."""
+    count = F.col("song_count").desc() if most else F.col("song_count").asc()
+    return [count, F.col("band_name").asc_nulls_first()]
 
 
 def most_common_songs(store: Store, limit: int = 12) -> DataFrame:
-    return ranked(song_play_counts(store), SONG_ORDER_MOST, limit).select(
+    return ranked(song_play_counts(store), song_order(True), limit).select(
         "rank", "song_name", "band_name", "play_count"
     )
 
 
 def least_common_songs(store: Store, limit: int = 10) -> DataFrame:
-    return ranked(song_play_counts(store), SONG_ORDER_LEAST, limit).select(
+    return ranked(song_play_counts(store), song_order(False), limit).select(
         "rank", "song_name", "band_name", "play_count"
     )
 
 
 def most_common_artists(store: Store, limit: int = 12) -> DataFrame:
-    return ranked(artist_song_counts(store), ARTIST_ORDER_MOST, limit).select(
+    return ranked(artist_song_counts(store), artist_order(True), limit).select(
         "rank", "band_name", "song_count"
     )
 
 
 def least_common_artists(store: Store, limit: int = 10) -> DataFrame:
-    return ranked(artist_song_counts(store), ARTIST_ORDER_LEAST, limit).select(
+    return ranked(artist_song_counts(store), artist_order(False), limit).select(
         "rank", "band_name", "song_count"
     )
 
