@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlog.operators import audit, extract, load
-from playlog.plans import loading, pages, reports
+from playlog.plans import feed, loading, pages, reports
 from playlog.sources import pages as page_source
 from playlog.session import prepare, scratch_path
 from playlog.sources.store import create_store as create_store_tables
@@ -244,3 +244,67 @@ def page_archive_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
     return page_source.page_coverage(read_table(spark, tables_dir, "stations"), _pages(spark, tables_dir))
+
+
+# Feed analyses --------------------------------------------------------------------
+
+def _stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "stations")
+
+
+def station_top_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.station_top_songs(_plays(spark, tables_dir))
+
+
+def weekly_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.weekly_chart(_plays(spark, tables_dir))
+
+
+def hourly_play_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.hourly_play_profile(_plays(spark, tables_dir), _stations(spark, tables_dir))
+
+
+def station_day_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.station_day_summary(_plays(spark, tables_dir), _stations(spark, tables_dir))
+
+
+def song_lifespan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.song_lifespan(_plays(spark, tables_dir))
+
+
+def station_exclusives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.station_exclusives(_plays(spark, tables_dir))
+
+
+def daily_song_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.daily_song_plays(_plays(spark, tables_dir))
+
+
+def feed_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.feed_health(_plays(spark, tables_dir))
+
+
+def airtime_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.airtime_gaps(_plays(spark, tables_dir))
+
+
+def back_to_back_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.back_to_back_repeats(_plays(spark, tables_dir))
+
+
+def repeat_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.repeat_interval(_plays(spark, tables_dir))
+
+
+def new_songs_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store = _store(spark, tables_dir)
+    catalogue = reports.artist_songs(store).select("band_name", "song_name")
+    return feed.new_songs_by_week(_plays(spark, tables_dir), catalogue)
+
+
+def name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.name_variants(read_table(spark, tables_dir, "band"), _plays(spark, tables_dir))
+
+
+def sample_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.sample_plays(_plays(spark, tables_dir))
