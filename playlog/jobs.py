@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlog.operators import audit, extract, load
-from playlog.plans import feed, loading, pages, reports
+from playlog.plans import feed, listeners, loading, pages, reports
 from playlog.sources import pages as page_source
 from playlog.session import prepare, scratch_path
 from playlog.sources.store import create_store as create_store_tables
@@ -308,3 +308,38 @@ def name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sample_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.sample_plays(_plays(spark, tables_dir))
+
+
+# Listeners ------------------------------------------------------------------------
+
+def _heard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    return read_table(spark, tables_dir, "heard")
+
+
+def unheard_songs(spark: SparkSession, tables_dir: str, listener_id: int | None = None) -> DataFrame:
+    """Catalogue songs unknown to `listener_id`, by default the lowest listener id in the lists."""
+    heard = _heard(spark, tables_dir)
+    if listener_id is None:
+        listener_id = heard.agg(F.min("listener_id")).first()[0]
+    return listeners.unheard_songs(heard, _store(spark, tables_dir), listener_id)
+
+
+def unheard_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listeners.unheard_counts(_heard(spark, tables_dir), _store(spark, tables_dir))
+
+
+def unheard_top_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listeners.unheard_top_songs(_heard(spark, tables_dir), _store(spark, tables_dir))
+
+
+def heard_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listeners.heard_matching(_heard(spark, tables_dir), _store(spark, tables_dir))
+
+
+def listener_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listeners.listener_overlap(_heard(spark, tables_dir), _store(spark, tables_dir))
+
+
+def station_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listeners.station_similarity(load.valid_plays(_plays(spark, tables_dir)))

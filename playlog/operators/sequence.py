@@ -118,3 +118,34 @@ def exact_median(values: DataFrame, keys: Sequence[str], value: str) -> DataFram
     return hist.groupBy(*keys).agg(
         ((F.min(F.when(at(k1), F.col(value))) + F.min(F.when(at(k2), F.col(value)))) / 2).alias("median")
     )
+
+
+def running_count(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    bucket: Column,
+    out: str,
+) -> DataFrame:
+    """Add `out`: the 1-based position of the row within its group in `order`."""
+    keys = list(keys)
+    rows = _bucketed(df, bucket)
+    within = Window.partitionBy(*keys, "_bucket").orderBy(order)
+    rows = rows.withColumn("_pos_in", F.row_number().over(within))
+    per_bucket = rows.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_bucket_rows"))
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_bucket.withColumn(
+        "_rows_before", F.coalesce(F.sum("_bucket_rows").over(earlier), F.lit(0))
+    ).select(*keys, "_bucket", "_rows_before")
+    return (
+        rows.join(carried, [*keys, "_bucket"])
+        .withColumn(out, F.col("_rows_before") + F.col("_pos_in"))
+        .drop("_bucket", "_pos_in", "_rows_before")
+    )
+
+
+def width_bucket_of(df: DataFrame, column: str, minimum: int = 4096) -> Column:
+    """Buckets about sqrt(range) wide over a non-negative integer column."""
+    hi = df.agg(F.max(column)).first()[0] or 0
+    width = max(minimum, int((hi + 1) ** 0.5) + 1)
+    return F.floor(F.col(column) / F.lit(width))
