@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlog.operators import audit, extract, load
-from playlog.plans import feed, listeners, loading, pages, reports
+from playlog.plans import approx, feed, listeners, loading, pages, reports
 from playlog.sources import pages as page_source
 from playlog.session import prepare, scratch_path
 from playlog.sources.store import create_store as create_store_tables
@@ -343,3 +343,17 @@ def listener_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def station_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return listeners.station_similarity(load.valid_plays(_plays(spark, tables_dir)))
+
+
+# Approximate summaries ------------------------------------------------------------
+
+def approx_distinct_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_distinct_songs(_plays(spark, tables_dir))
+
+
+def approx_top_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_top_songs(_plays(spark, tables_dir))
+
+
+def approx_play_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_play_quantiles(_plays(spark, tables_dir))

@@ -5,8 +5,11 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+import playlog
+
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Pin the settings every job relies on.
@@ -17,6 +20,9 @@ def prepare(spark: SparkSession) -> SparkSession:
     measured size of each shuffle and splits skewed join partitions.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # Python functions of this package run inside tasks; ship them with the
+    # task rather than requiring the package to be installed on every worker.
+    cloudpickle.register_pickle_by_value(playlog)
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     return spark
