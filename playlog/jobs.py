@@ -357,3 +357,82 @@ def approx_top_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_play_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_play_quantiles(_plays(spark, tables_dir))
+
+
+# Streams ---------------------------------------------------------------------------
+
+def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    prepare(spark)
+    from playlog import schemas
+    from playlog.streaming.sources import stream_parquet
+
+    return stream_parquet(spark, tables_dir, schemas.TABLES[name], file_name=f"{name}.parquet")
+
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    root = scratch_path(spark, name)
+    return f"{root}/out", f"{root}/checkpoint"
+
+
+def stream_play_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streams the play feed into a new store layered over the given one; returns the claims."""
+    from playlog.streaming.ingest import ingest_plays
+
+    base = _store(spark, tables_dir)
+    out, checkpoint = _stream_dirs(spark, "stream-plays")
+    offset = ingest_plays(spark, _stream(spark, tables_dir, "plays"), out, checkpoint, base)
+    return loading.claimed_in_store(spark, out, offset, base)
+
+
+def stream_page_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streams the saved pages into a new store layered over the given one; returns the claims."""
+    from playlog.streaming.ingest import ingest_pages
+
+    base = _store(spark, tables_dir)
+    out, checkpoint = _stream_dirs(spark, "stream-pages")
+    stations = read_table(spark, tables_dir, "stations")
+    offset = ingest_pages(spark, _stream(spark, tables_dir, "playlist_pages"), stations, out, checkpoint, base)
+    return loading.claimed_in_store(spark, out, offset, base)
+
+
+def stream_top_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from playlog.streaming import live
+
+    out, checkpoint = _stream_dirs(spark, "stream-top")
+    return live.stream_top_songs(spark, _stream(spark, tables_dir, "plays"), out, checkpoint)
+
+
+def stream_hourly_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from playlog.streaming import live
+
+    out, checkpoint = _stream_dirs(spark, "stream-hourly")
+    return live.stream_hourly_plays(spark, _stream(spark, tables_dir, "plays"), out, checkpoint)
+
+
+def stream_first_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from playlog.streaming import live
+
+    out, checkpoint = _stream_dirs(spark, "stream-first")
+    return live.stream_first_plays(spark, _stream(spark, tables_dir, "plays"), out, checkpoint)
+
+
+def stream_dedup_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from playlog.streaming import live
+
+    out, checkpoint = _stream_dirs(spark, "stream-dedup")
+    return live.stream_dedup_plays(spark, _stream(spark, tables_dir, "plays"), out, checkpoint)
+
+
+def stream_station_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from playlog.streaming import live
+
+    out, checkpoint = _stream_dirs(spark, "stream-sessions")
+    return live.stream_station_sessions(spark, _stream(spark, tables_dir, "plays"), out, checkpoint)
+
+
+def stream_reject_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from playlog.streaming import live
+
+    out, checkpoint = _stream_dirs(spark, "stream-rejects")
+    stations = read_table(spark, tables_dir, "stations")
+    return live.stream_reject_counts(spark, _stream(spark, tables_dir, "playlist_pages"), stations, out, checkpoint)

@@ -99,10 +99,14 @@ def create_store(spark: SparkSession, store_dir: str) -> DataFrame:
     )
 
 
-def open_store(spark: SparkSession, store_dir: str, keep_batch: bool = False) -> Store:
+def open_store(
+    spark: SparkSession, store_dir: str, keep_batch: bool = False, base: Store | None = None
+) -> Store:
     """The committed state of a store folder; missing tables read as empty.
 
     With `keep_batch`, each table keeps the `batch_id` that added its rows.
+    A `base` store (such as tables loaded elsewhere, read-only here) is read
+    as batch 0 underneath the folder's own batches.
     """
     last = last_committed_batch(spark, store_dir)
     frames = []
@@ -112,7 +116,10 @@ def open_store(spark: SparkSession, store_dir: str, keep_batch: bool = False) ->
         columns = schema.fieldNames() + (["batch_id"] if keep_batch else [])
         if df is None:
             df = empty_table(spark, name).withColumn("batch_id", F.lit(None).cast("long"))
-        frames.append(df.where(F.col("batch_id") <= last).select(*columns))
+        df = df.where(F.col("batch_id") <= last)
+        if base is not None:
+            df = getattr(base, name).withColumn("batch_id", F.lit(0).cast("long")).unionByName(df)
+        frames.append(df.select(*columns))
     return Store(*frames)
 
 
@@ -120,9 +127,23 @@ def append_batch(
     spark: SparkSession, store_dir: str, batch_id: int, rows: dict[str, DataFrame]
 ) -> None:
     """Write one batch's new rows, links after the rows they refer to, then commit it."""
-    for name in schemas.STORE_TABLES:
-        df = rows[name].select(*schemas.TABLES[name].fieldNames())
-        df.write.mode("overwrite").parquet(f"{store_dir}/{name}/batch_id={batch_id}")
+    ordered = {name: rows[name].select(*schemas.TABLES[name].fieldNames()) for name in schemas.STORE_TABLES}
+    write_batch(spark, store_dir, batch_id, ordered)
+
+
+def read_committed(spark: SparkSession, root: str, name: str, schema: StructType) -> DataFrame:
+    """Rows of table `name` under `root` from committed batches, with their batch_id."""
+    last = last_committed_batch(spark, root)
+    df = _read_partitioned(spark, f"{root}/{name}", schema)
+    if df is None:
+        return spark.createDataFrame([], _with_batch(schema))
+    return df.where(F.col("batch_id") <= last)
+
+
+def write_batch(spark: SparkSession, root: str, batch_id: int, tables: dict[str, DataFrame]) -> None:
+    """Overwrite each table's folder for `batch_id`, in the given order, then commit the batch."""
+    for name, df in tables.items():
+        df.write.mode("overwrite").parquet(f"{root}/{name}/batch_id={batch_id}")
     spark.createDataFrame([(batch_id, None)], COMMITS).drop("batch_id").write.mode(
         "overwrite"
-    ).parquet(f"{store_dir}/_commits/batch_id={batch_id}")
+    ).parquet(f"{root}/_commits/batch_id={batch_id}")
