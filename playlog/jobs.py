@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlog.operators import audit, extract, load
-from playlog.plans import approx, feed, listeners, loading, pages, reports
+from playlog.plans import approx, feed, graphs, listeners, loading, pages, reports
 from playlog.sources import pages as page_source
 from playlog.session import prepare, scratch_path
 from playlog.sources.store import create_store as create_store_tables
@@ -436,3 +436,13 @@ def stream_reject_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, checkpoint = _stream_dirs(spark, "stream-rejects")
     stations = read_table(spark, tables_dir, "stations")
     return live.stream_reject_counts(spark, _stream(spark, tables_dir, "playlist_pages"), stations, out, checkpoint)
+
+
+# Graphs ---------------------------------------------------------------------------
+
+def artist_transition_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graphs.artist_transition_components(_plays(spark, tables_dir))
+
+
+def song_transition_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graphs.song_transition_rank(_plays(spark, tables_dir))
