@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlog.operators import audit, extract, load
-from playlog.plans import approx, feed, graphs, listeners, loading, pages, reports
+from playlog.plans import approx, feed, graphs, listeners, loading, pages, reports, similar
 from playlog.sources import pages as page_source
 from playlog.session import prepare, scratch_path
 from playlog.sources.store import create_store as create_store_tables
@@ -446,3 +446,7 @@ def artist_transition_components(spark: SparkSession, tables_dir: str) -> DataFr
 
 def song_transition_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graphs.song_transition_rank(_plays(spark, tables_dir))
+
+
+def near_duplicate_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return similar.near_duplicate_songs(_store(spark, tables_dir))
