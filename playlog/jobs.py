@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlog.operators import audit, extract, load
-from playlog.plans import approx, feed, graphs, listeners, loading, pages, reports, similar
+from playlog.plans import approx, feed, graphs, listeners, loading, models, pages, reports, similar
 from playlog.sources import pages as page_source
 from playlog.session import prepare, scratch_path
 from playlog.sources.store import create_store as create_store_tables
@@ -450,3 +450,29 @@ def song_transition_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_duplicate_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return similar.near_duplicate_songs(_store(spark, tables_dir))
+
+
+# Models ---------------------------------------------------------------------------
+
+def recommend_unheard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recommendations per listener; the model and its held-out score are kept beside them."""
+    store = _store(spark, tables_dir)
+    picks, score = models.recommend_unheard(_heard(spark, tables_dir), store)
+    path = scratch_path(spark, "recommend")
+    spark.createDataFrame([(name, value) for name, value in score.items()], "metric string, value double").write.parquet(
+        f"{path}/score"
+    )
+    picks.write.parquet(f"{path}/recommendations")
+    return spark.read.parquet(f"{path}/recommendations")
+
+
+def next_song_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.next_song_model(_plays(spark, tables_dir))
+
+
+def play_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.play_forecast(_plays(spark, tables_dir))
+
+
+def station_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.station_clusters(_plays(spark, tables_dir))
