@@ -296,6 +296,10 @@ def repeat_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.repeat_interval(_plays(spark, tables_dir))
 
 
+def station_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.station_sessions(_plays(spark, tables_dir))
+
+
 def new_songs_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = _store(spark, tables_dir)
     catalogue = reports.artist_songs(store).select("band_name", "song_name")
@@ -466,6 +470,10 @@ def recommend_unheard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{path}/recommendations")
 
 
+def song_transition_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.song_transition_pairs(_plays(spark, tables_dir))
+
+
 def next_song_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.next_song_model(_plays(spark, tables_dir))
 
