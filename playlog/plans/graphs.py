@@ -10,6 +10,7 @@ cut their lineage with reliable checkpoints between rounds.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -74,8 +75,9 @@ def song_transition_rank(
 
     Each round: rank(v) = (1 - d) / N + d * (sum of rank(u) * w(u, v) / W(u)
     + rank held by dangling songs / N). The dangling mass is a one-row
-    aggregate broadcast to the round; every round is checkpointed, since it
-    reads the previous ranks three times. Stops when the L1 change of a round
+    aggregate broadcast to the round. Every round is persisted, then
+    checkpointed from the cache (so the checkpoint does not recompute it),
+    since the next round reads it three times. Stops when the L1 change of a round
     falls below `tolerance`.
     """
     spark = plays.sparkSession
@@ -114,8 +116,11 @@ def song_transition_rank(
                     + F.lit(damping) * (F.coalesce("flow", F.lit(0.0)) + F.col("dangling") / F.lit(n))
                 ).alias("rank"),
             )
-            .checkpoint()
+            .persist(StorageLevel.MEMORY_AND_DISK)
         )
+        saved = updated.checkpoint()
+        updated.unpersist()
+        updated = saved
         ranks = updated.drop("_before")
         if round_no % check_every == 0:
             change = updated.agg(F.sum(F.abs(F.col("rank") - F.col("_before")))).first()[0]
