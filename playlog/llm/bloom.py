@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from playlog.llm.texts import Shared
+from playlog.llm.texts import Shared, row_name, unused
 
 MAX_BITS = 1 << 28
 
@@ -66,15 +66,19 @@ def may_contain(spark: SparkSession, found: KeyFilter, key: Column) -> Column:
     return F.when(key.isNotNull(), test(F.coalesce(key, F.lit(0)))).otherwise(False)
 
 
-def without_rows(df: DataFrame, dropped: DataFrame, id_col: str) -> DataFrame:
-    """`df` without the rows whose id is in `dropped` (a stored table of ids).
+def without_rows(docs: DataFrame, judged: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """`docs` without the rows that `judged` does not keep, columns unchanged.
 
-    Rows that a Bloom filter over the dropped ids lets pass are kept without a
-    shuffle; only the others are joined.
+    `judged` is a stored table of distinct (row, kept), where `row` is what
+    `row_name` makes of a document. Rows that a Bloom filter over it lets pass
+    stay without a shuffle; only the others are joined. Of documents that repeat
+    a judged row, one stays.
     """
-    dropped = dropped.select(id_col).where(F.col(id_col).isNotNull())
-    key = F.xxhash64(F.col(id_col))
-    gone = build_filter(dropped.select(key.alias("key")), filter_bits(dropped.count()))
-    tested = df.withColumn("_maybe", may_contain(df.sparkSession, gone, key))
-    unclear = tested.where("_maybe").join(dropped, id_col, "left_anti")
-    return tested.where("not _maybe").unionByName(unclear).select(*df.columns)
+    row, maybe = unused(docs, "row"), unused(docs, "maybe")
+    key = F.xxhash64(F.col("row"))
+    seen = build_filter(judged.select(key.alias("key")), filter_bits(judged.count()))
+    named = docs.withColumn(row, row_name(id_col, text_col))
+    tested = named.withColumn(maybe, may_contain(docs.sparkSession, seen, F.xxhash64(F.col(row))))
+    dropped = judged.where("not kept").select(F.col("row").alias(row))
+    unclear = tested.where(F.col(maybe)).join(dropped, row, "left_anti").dropDuplicates([row])
+    return tested.where(~F.col(maybe)).unionByName(unclear.select(*tested.columns)).select(*docs.columns)

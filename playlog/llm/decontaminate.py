@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlog.llm.bloom import without_rows
-from playlog.llm.texts import Shared, column_type, slices, stored
+from playlog.llm.texts import Shared, column_type, named_texts, slices, stored
 
 Q = 12
 EDIT_SHARE = 0.06
@@ -174,7 +174,8 @@ def benchmark_passages(
     return spark.createDataFrame([], schema) if found is None else found
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id") -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """`docs` without the documents that repeat a benchmark item, columns unchanged."""
-    leaks = benchmark_passages(docs, benchmark, id_col).select(id_col)
-    return without_rows(docs, stored(leaks.where(F.col(id_col).isNotNull()).distinct(), "leaking-ids"), id_col)
+    leaks = benchmark_passages(named_texts(docs, id_col, text_col), benchmark, "row", "text")
+    dropped = leaks.select("row", F.lit(False).alias("kept")).distinct()
+    return without_rows(docs, stored(dropped, "leaks"), id_col, text_col)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlog.llm.bloom import build_filter, filter_bits, may_contain, without_rows
-from playlog.llm.texts import ascii_lower, stored
+from playlog.llm.texts import ascii_lower, named_texts, stored
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, total: int) -> DataFrame:
@@ -25,9 +25,9 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """(id, keep_id, group_size, kept, text_sha256), one row per input row, in any order.
 
     Texts are equal when identical after lower-casing A-Z; null counts as empty.
-    The row with the largest id stays. Rows repeated with the same id and text
-    count in `group_size` and are all kept if that id is the largest; a null id
-    stays only where its group has no other.
+    The row with the largest id stays. Rows that repeat this id are one document:
+    each counts in `group_size`, and all have `kept`. A null id stays only where
+    its group has no other.
 
     The first pass reads the texts once, stores their hashes and sets the cells
     of a Bloom filter that two or more rows hit. In the second, rows outside the
@@ -52,6 +52,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """`docs` with one id of each group of equal texts, columns unchanged."""
-    found = exact_duplicates(docs, id_col, text_col)
-    return without_rows(docs, stored(found.where("not kept").select(id_col), "duplicate-ids"), id_col)
+    """`docs` with one row of each group of equal texts, that with the largest id; columns unchanged."""
+    found = exact_duplicates(named_texts(docs, id_col, text_col), "row", "text")
+    judged = stored(found.where("group_size > 1").select("row", "kept").distinct(), "copies")
+    return without_rows(docs, judged, id_col, text_col)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from playlog.llm.bloom import build_filter, filter_bits, may_contain, without_rows
 from playlog.llm.shingles import mixed, shingle_sets
-from playlog.llm.texts import Shared, column_type, slices, stored
+from playlog.llm.texts import Shared, column_type, named_texts, slices, stored
 
 CELLS = 1 << 20  # counters for how common shingles are
 SEGMENT = 1 << 14
@@ -231,5 +231,6 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
 def drop_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80, size: int = 5) -> DataFrame:
     """`docs` with the smallest id of each group of similar documents, columns unchanged."""
-    found = similar_documents(docs, id_col, text_col, percent, size)
-    return without_rows(docs, stored(found.where(F.col("component_id") != F.col(id_col)).select(id_col), "similar-ids"), id_col)
+    found = similar_documents(named_texts(docs, id_col, text_col), "row", "text", percent, size)
+    dropped = found.where("component_id != row").select("row", F.lit(False).alias("kept")).distinct()
+    return without_rows(docs, stored(dropped, "near-copies"), id_col, text_col)

@@ -73,7 +73,7 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> La
         for lang, held in counts.items():
             used = np.flatnonzero(held[:BUCKETS])
             yield pa.RecordBatch.from_pydict(
-                {"lang": pa.array([lang] * len(used)), "bucket": pa.array(used), "n": pa.array(held[used])}
+                {"lang": pa.array([lang] * len(used), pa.string()), "bucket": pa.array(used), "n": pa.array(held[used])}
             )
 
     labelled = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).dropna()

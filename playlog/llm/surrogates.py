@@ -44,7 +44,7 @@ ANY = "|".join(f"(?:{pattern(kind)})" for kind, _ in PATTERNS)
 HINT = r"@|\d{3}|\d[ ().-]{1,2}\d|\d[A-Za-z]|[A-Za-z]\d|" + "|".join(t for group in TITLES.values() for t in group)
 
 
-def draw(seed: Column, at: Column | int, below: int) -> Column:
+def draw(seed: Column, at: Column | int, below: Column | int) -> Column:
     """The number at position `at` of the stream that the 128 hex digits of `seed` give."""
     place = F.pmod(F.lit(at) if isinstance(at, int) else at, F.lit(31)) * 4 + 1
     return F.conv(F.substr(seed, place.cast("int"), F.lit(4)), 16, 10).cast("int") % below
@@ -54,20 +54,26 @@ def pick(seed: Column, at: Column | int, choices: list[str]) -> Column:
     return F.element_at(F.array(*map(F.lit, choices)), draw(seed, at, len(choices)) + 1)
 
 
+def picks(seed: Column, count: Column, choices: list[str]) -> Column:
+    """`count` choices in a row, drawn independently."""
+    return F.transform(F.sequence(F.lit(1), count), lambda i: pick(seed, i, choices))
+
+
 def same_form(value: Column, seed: Column) -> Column:
     """The value with each digit and letter replaced by another of its sort; other characters stay.
 
     Positions count digits and letters only, so that one number written in two
-    ways keeps its surrogate digits in both.
+    ways keeps its surrogate digits in both. Hexadecimal tokens stay hexadecimal.
     """
+    letters = F.when(value.rlike("^[0-9A-Fa-f]{20,}$"), 6).otherwise(26)
 
     def replaced(c: Column, i: Column) -> Column:
         at = F.length(F.regexp_replace(F.substr(value, F.lit(1), i + 1), r"[^\p{L}\p{N}]", ""))
         return (
             F.when(c.rlike(r"\d"), draw(seed, at, 10).cast("string"))
             .when(c.rlike(r"\p{IsCyrillic}"), F.substring(pick(seed, at, SYLLABLES["cyrillic"]), 1, 1))
-            .when(c.rlike(r"\p{Lu}"), F.char(draw(seed, at, 26) + 65))
-            .when(c.rlike(r"\p{L}"), F.char(draw(seed, at, 26) + 97))
+            .when(c.rlike(r"\p{Lu}"), F.char(draw(seed, at, letters) + 65))
+            .when(c.rlike(r"\p{L}"), F.char(draw(seed, at, letters) + 97))
             .otherwise(c)
         )
 
@@ -76,14 +82,13 @@ def same_form(value: Column, seed: Column) -> Column:
 
 def surrogate(kind: Column, value: Column, seed: Column, attempt: Column) -> Column:
     """What stands in for `value`; later attempts at names add to their length, so they never run out."""
-    more = F.sequence(F.lit(0), F.floor(attempt / 3).cast("int"))
+    more = F.floor(attempt / 3).cast("int")
     made = F.when(kind == "email", F.concat(same_form(F.regexp_extract(value, r"^(.*)(\.[^.]+)$", 1), seed), F.regexp_extract(value, r"\.[^.]+$", 0)))
     made = made.when(kind == "address", F.concat_ws(".", *(draw(seed, i, 254) + 1 for i in range(4))))
     for group, names in FIRST_NAMES.items():
-        made = made.when(kind == f"first-{group}", F.array_join(F.transform(more, lambda i, names=names: pick(seed, i, names)), "-"))
+        made = made.when(kind == f"first-{group}", F.array_join(picks(seed, more + 1, names), "-"))
     for script, syllables in SYLLABLES.items():
-        longer = F.sequence(F.lit(0), F.floor(attempt / 3).cast("int") + 2)
-        made = made.when(kind == f"last-{script}", F.initcap(F.array_join(F.transform(longer, lambda i, s=syllables: pick(seed, i, s)), "")))
+        made = made.when(kind == f"last-{script}", F.initcap(F.array_join(picks(seed, more + 3, syllables), "")))
     return made.otherwise(same_form(value, seed))
 
 

@@ -36,6 +36,24 @@ def ascii_lower(text: Column) -> Column:
     )
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """A column name like `name` that `df` does not have."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def row_name(id_col: str, text_col: str) -> Column:
+    """(id, text hash): tells documents apart even if their ids are repeated or null."""
+    return F.struct(F.col(id_col).alias("id"), F.xxhash64(F.col(text_col)).alias("text"))
+
+
+def named_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(row, text) of each document, for operators that then take `row` as its id."""
+    return docs.select(row_name(id_col, text_col).alias("row"), F.col(text_col).alias("text"))
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write `df` once to the shared checkpoint folder and read it back."""
     path = scratch_path(df.sparkSession, name)
