@@ -16,14 +16,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playlog.llm.bloom import build_filter, filter_bits, may_contain, without_rows
+from playlog.llm.bloom import build_filter, filter_bits, without_rows
 from playlog.llm.shingles import mixed, shingle_sets
 from playlog.llm.texts import Shared, column_type, named_texts, slices, stored
 
 CELLS = 1 << 20  # counters for how common shingles are
 SEGMENT = 1 << 14
 SKETCH = 8  # 64-bit words
-BATCH_CHARS = 1_000_000
+BATCH_CHARS = 250_000
 
 
 class Orders:
@@ -44,10 +44,16 @@ class Orders:
         return shingles[np.argpartition(rank, keep - 1)[:keep]]
 
 
-def sets_of(batch: pa.RecordBatch, column: int, size: int) -> Iterator[tuple[int, np.ndarray]]:
-    texts = [t or "" for t in batch.column(column).to_pylist()]
-    for start, stop in slices(texts, BATCH_CHARS):
-        yield from enumerate(shingle_sets(texts[start:stop], size), start)
+def sets_of(texts: pa.Array, size: int) -> Iterator[tuple[int, list[np.ndarray]]]:
+    """The shingle sets of a few texts at a time, each time with the index of the first."""
+    held = [t or "" for t in texts.to_pylist()]
+    for start, stop in slices(held, BATCH_CHARS):
+        yield start, shingle_sets(held[start:stop], size)
+
+
+def set_name(shingles: np.ndarray) -> int:
+    """The same 64-bit number for equal sets."""
+    return int(mixed(mixed(shingles, 2).sum(dtype=np.uint64, keepdims=True)).view(np.int64)[0])
 
 
 def shingle_counts(docs: DataFrame, text_col: str, size: int) -> np.ndarray:
@@ -60,8 +66,8 @@ def shingle_counts(docs: DataFrame, text_col: str, size: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = np.zeros(CELLS, np.int64)
         for batch in batches:
-            for _, s in sets_of(batch, 0, size):
-                np.add.at(held, (s >> np.uint64(44)).astype(np.int64), 1)
+            for _, sets in sets_of(batch.column(0), size):
+                np.add.at(held, (np.concatenate(sets) >> np.uint64(44)).astype(np.int64), 1)
         yield from segments(dict(enumerate(held.reshape(-1, SEGMENT))))
 
     def segments(held: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -91,17 +97,17 @@ def signatures(docs: DataFrame, id_col: str, text_col: str, orders, size: int) -
     """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        longs = pa.list_(pa.int64())
         for batch in batches:
-            rows = []
-            for _, s in sets_of(batch, 1, size):
-                bits = (np.bincount((s >> np.uint64(20)).astype(np.int64) % (64 * SKETCH), minlength=64 * SKETCH) & 1).astype(np.uint8)
-                name = int(mixed(mixed(s, 2).sum(dtype=np.uint64, keepdims=True)).view(np.int64)[0]) if len(s) else None
-                rows.append((name, len(s), orders.value.prefix(s, 3).view(np.int64), np.packbits(bits).view(np.int64)))
-            sets, n, prefix, sketch = zip(*rows, strict=True) if rows else ((), (), (), ())
-            longs = pa.list_(pa.int64())
-            yield pa.RecordBatch.from_pydict(
-                {id_col: batch.column(0), "set": pa.array(sets, pa.int64()), "n": pa.array(n, pa.int64()), "prefix": pa.array(prefix, longs), "sketch": pa.array(sketch, longs)}
-            )
+            for start, sets in sets_of(batch.column(1), size):
+                rows = []
+                for s in sets:
+                    bits = (np.bincount((s >> np.uint64(20)).astype(np.int64) % (64 * SKETCH), minlength=64 * SKETCH) & 1).astype(np.uint8)
+                    rows.append((set_name(s) if len(s) else None, len(s), orders.value.prefix(s, 3).view(np.int64), np.packbits(bits).view(np.int64)))
+                names, n, prefix, sketch = zip(*rows, strict=True)
+                yield pa.RecordBatch.from_pydict(
+                    {id_col: batch.column(0).slice(start, len(sets)), "set": pa.array(names, pa.int64()), "n": pa.array(n, pa.int64()), "prefix": pa.array(prefix, longs), "sketch": pa.array(sketch, longs)}
+                )
 
     schema = f"`{id_col}` {column_type(docs, id_col)}, `set` long, n long, prefix array<long>, sketch array<long>"
     return docs.select(id_col, text_col).mapInArrow(sign, schema)
@@ -124,22 +130,20 @@ def verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, id_col: str, te
     """
     names = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
     wanted = stored(sets.select("set", "least_id").join(names, "set", "left_semi").select(F.xxhash64("least_id").alias("key")), "set-keys")
-    few = build_filter(wanted, filter_bits(wanted.count()))
+    few = Shared(docs.sparkSession, build_filter(wanted, filter_bits(wanted.count())))
 
     def unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        longs = pa.list_(pa.int64())
         for batch in batches:
-            rows = [
-                (int(mixed(mixed(s, 2).sum(dtype=np.uint64, keepdims=True)).view(np.int64)[0]), *(x.view(np.int64) for x in (orders.value.prefix(s, 4), orders.value.prefix(s, 5), s)))
-                for _, s in sets_of(batch, 0, size)
-                if len(s)
-            ]
-            if rows:
-                name, second, third, shingles = zip(*rows, strict=True)
-                longs = pa.list_(pa.int64())
-                yield pa.RecordBatch.from_pydict({"set": pa.array(name), "second": pa.array(second, longs), "third": pa.array(third, longs), "shingles": pa.array(shingles, longs)})
-
-    chosen = docs.where(may_contain(docs.sparkSession, few, F.xxhash64(F.col(id_col)))).select(text_col)
-    full = stored(chosen.mapInArrow(unfold, "`set` long, second array<long>, third array<long>, shingles array<long>"), "shingle-sets")
+            chosen = batch.column(1).filter(pa.array(few.value.contains(batch.column(0).to_numpy(zero_copy_only=False))))
+            for _, sets in sets_of(chosen, size):
+                rows = [(set_name(s), *(x.view(np.int64) for x in (orders.value.prefix(s, 4), orders.value.prefix(s, 5), s))) for s in sets if len(s)]
+                if rows:
+                    name, second, third, shingles = zip(*rows, strict=True)
+                    yield pa.RecordBatch.from_pydict({"set": pa.array(name), "second": pa.array(second, longs), "third": pa.array(third, longs), "shingles": pa.array(shingles, longs)})
+
+    # The filter is applied where the sets are made: a second Python function in the stage would double its workers.
+    full = stored(docs.select(F.xxhash64(F.col(id_col)), text_col).mapInArrow(unfold, "`set` long, second array<long>, third array<long>, shingles array<long>"), "shingle-sets")
     left, right = (full.select(F.col("set").alias(k), *(F.col(c).alias(f"{k}_{c}") for c in full.columns[1:])) for k in ("a", "b"))
     both = F.size(F.array_intersect("a_shingles", "b_shingles"))
     union = F.size("a_shingles") + F.size("b_shingles") - both

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 500_000
 _BASE = 0x5851F42D4C957F2D
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _FACTORS = np.random.default_rng(7).integers(1, 1 << 63, 16, np.uint64) * np.uint64(2) + np.uint64(1)
