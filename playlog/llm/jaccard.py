@@ -125,34 +125,39 @@ def near_enough(percent: int):
 def verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, id_col: str, text_col: str, orders, percent: int, size: int) -> DataFrame:
     """The pairs (a, b) of sets that are really similar, as a stored table.
 
-    The sets' shingles are made again for the pairs' documents alone. Before the
-    sets are compared, the pair must share a prefix under two more orders.
+    The sets' shingles are made again for the pairs' documents alone. Before whole
+    sets are moved and compared, the pair must share a prefix under two more
+    orders; half of each hash is enough for that, as it misses no shared one.
     """
     names = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
     wanted = stored(sets.select("set", "least_id").join(names, "set", "left_semi").select(F.xxhash64("least_id").alias("key")), "set-keys")
     few = Shared(docs.sparkSession, build_filter(wanted, filter_bits(wanted.count())))
 
     def unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        longs = pa.list_(pa.int64())
+        seen: set[int] = set()  # rows that repeat a document give its set once
         for batch in batches:
             chosen = batch.column(1).filter(pa.array(few.value.contains(batch.column(0).to_numpy(zero_copy_only=False))))
             for _, sets in sets_of(chosen, size):
-                rows = [(set_name(s), *(x.view(np.int64) for x in (orders.value.prefix(s, 4), orders.value.prefix(s, 5), s))) for s in sets if len(s)]
-                if rows:
-                    name, second, third, shingles = zip(*rows, strict=True)
-                    yield pa.RecordBatch.from_pydict({"set": pa.array(name), "second": pa.array(second, longs), "third": pa.array(third, longs), "shingles": pa.array(shingles, longs)})
+                new = {name: s for s in sets if len(s) and (name := set_name(s)) not in seen}
+                seen.update(new)
+                prefixes = ([(orders.value.prefix(s, seed) >> np.uint64(32)).astype(np.uint32).view(np.int32) for s in new.values()] for seed in (4, 5))
+                second, third = (pa.array(p, pa.list_(pa.int32())) for p in prefixes)
+                shingles = pa.array([s.view(np.int64) for s in new.values()], pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_pydict({"set": pa.array([*new], pa.int64()), "second": second, "third": third, "shingles": shingles})
 
     # The filter is applied where the sets are made: a second Python function in the stage would double its workers.
-    full = stored(docs.select(F.xxhash64(F.col(id_col)), text_col).mapInArrow(unfold, "`set` long, second array<long>, third array<long>, shingles array<long>"), "shingle-sets")
-    left, right = (full.select(F.col("set").alias(k), *(F.col(c).alias(f"{k}_{c}") for c in full.columns[1:])) for k in ("a", "b"))
+    keyed = docs.select(F.xxhash64(F.col(id_col)), text_col)
+    full = stored(keyed.mapInArrow(unfold, "`set` long, second array<int>, third array<int>, shingles array<long>"), "shingle-sets")
+
+    def with_sets(pairs: DataFrame, *columns: str) -> DataFrame:
+        for k in ("a", "b"):
+            pairs = pairs.join(full.select(F.col("set").alias(k), *(F.col(c).alias(f"{k}_{c}") for c in columns)), k)
+        return pairs
+
+    near = with_sets(pairs, "second", "third").where(F.arrays_overlap("a_second", "b_second") & F.arrays_overlap("a_third", "b_third"))
     both = F.size(F.array_intersect("a_shingles", "b_shingles"))
     union = F.size("a_shingles") + F.size("b_shingles") - both
-    similar = (
-        pairs.join(left, "a")
-        .join(right, "b")
-        .where(F.arrays_overlap("a_second", "b_second") & F.arrays_overlap("a_third", "b_third"))
-        .where(both * 100 >= union * percent)
-    )
+    similar = with_sets(stored(near.select("a", "b").distinct(), "near-sets"), "shingles").where(both * 100 >= union * percent)
     return stored(similar.select("a", "b").distinct(), "similar-sets")
 
 

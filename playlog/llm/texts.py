@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from playlog.session import scratch_path
 
 BATCH_CHARS = 1_000_000
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 class Shared:
@@ -55,9 +56,18 @@ def named_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write `df` once to the shared checkpoint folder and read it back."""
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    """Write `df` once to the shared checkpoint folder and read it back.
+
+    Its shuffle files go as soon as it is written; a job of many steps would
+    otherwise hold those of all its steps until it ends.
+    """
+    path, conf = scratch_path(df.sparkSession, name), df.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP, "false")
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(SHUFFLE_CLEANUP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
