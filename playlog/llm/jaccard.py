@@ -20,27 +20,35 @@ from playlog.llm.bloom import build_filter, filter_bits, without_rows
 from playlog.llm.shingles import mixed, shingle_sets
 from playlog.llm.texts import Shared, column_type, named_texts, slices, stored
 
-CELLS = 1 << 20  # counters for how common shingles are
-SEGMENT = 1 << 14
+CELLS = 1 << 23  # counters for how common shingles are
+SEGMENT = 1 << 17
 SKETCH = 8  # 64-bit words
 BATCH_CHARS = 250_000
 
 
+def cells(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - CELLS.bit_length() + 1)).astype(np.int64)
+
+
 class Orders:
-    """Global orders of shingles: common ones last, otherwise shuffled by another seed in each order."""
+    """Global orders of shingles, from rare to common.
+
+    Order 0 goes by the counts themselves; the others are shuffled, by another
+    seed each, among shingles whose counts are of one magnitude.
+    """
 
     def __init__(self, counts: np.ndarray, percent: int):
-        usual = counts.mean()
-        above = np.maximum(counts - usual - 4 * np.sqrt(usual), 1)
-        self.level = np.log2(above).astype(np.uint64) << np.uint64(58)
-        self.percent = percent
+        self.counts, self.percent = counts, percent
 
-    def prefix(self, shingles: np.ndarray, seed: int) -> np.ndarray:
-        """The first shingles of the set in order `seed`, as many as a similar set can't avoid."""
+    def prefix(self, shingles: np.ndarray, order: int) -> np.ndarray:
+        """The first shingles of the set in the given order, as many as a similar set can't avoid."""
         keep = len(shingles) - -(-self.percent * len(shingles) // 100) + 1
         if keep >= len(shingles):
             return shingles
-        rank = self.level[shingles >> np.uint64(44)] | (mixed(shingles, seed) >> np.uint64(6))
+        count = self.counts[cells(shingles)].astype(np.uint64)
+        if order:
+            count = np.log2(count + np.uint64(1)).astype(np.uint64)
+        rank = (count << np.uint64(48)) | (mixed(shingles, order + 3) >> np.uint64(16))
         return shingles[np.argpartition(rank, keep - 1)[:keep]]
 
 
@@ -60,32 +68,35 @@ def shingle_counts(docs: DataFrame, text_col: str, size: int) -> np.ndarray:
     """How many distinct shingles of all documents fall into each of CELLS cells.
 
     Each task adds up its own documents first; a fixed number of bytes reaches
-    the driver.
+    the driver. Very high counts are cut off, which only affects which order the
+    shingles are put in.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.zeros(CELLS, np.int64)
+        held = np.zeros(CELLS, np.int32)
         for batch in batches:
             for _, sets in sets_of(batch.column(0), size):
-                np.add.at(held, (np.concatenate(sets) >> np.uint64(44)).astype(np.int64), 1)
-        yield from segments(dict(enumerate(held.reshape(-1, SEGMENT))))
+                np.add.at(held, cells(np.concatenate(sets)), 1)
+        yield from segments(dict(enumerate(held.reshape(-1, SEGMENT))), np.uint8)
 
-    def segments(held: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
-        names = [k for k, v in held.items() if v.any()]
-        yield pa.RecordBatch.from_pydict({"segment": pa.array(names, pa.int32()), "counts": pa.array([held[k].tobytes() for k in names], pa.binary())})
+    def segments(held: dict[int, np.ndarray], kind: type) -> Iterator[pa.RecordBatch]:
+        for k, counts in held.items():
+            if counts.any():
+                data = counts.clip(max=np.iinfo(kind).max).astype(kind).tobytes()
+                yield pa.RecordBatch.from_pydict({"segment": pa.array([k], pa.int32()), "counts": pa.array([data], pa.binary())})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, np.ndarray] = {}
         for batch in batches:
             for k, counts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                held[k] = held.get(k, 0) + np.frombuffer(counts, np.int64)
-        yield from segments(held)
+                held[k] = held.get(k, 0) + np.frombuffer(counts, np.uint8).astype(np.int64)
+        yield from segments(held, np.uint16)
 
     schema = "segment int, counts binary"
     parts = docs.select(text_col).mapInArrow(count, schema).repartition("segment").mapInArrow(add, schema).toArrow()
-    total = np.zeros((CELLS // SEGMENT, SEGMENT), np.int64)
+    total = np.zeros((CELLS // SEGMENT, SEGMENT), np.uint16)
     for k, counts in zip(parts["segment"].to_pylist(), parts["counts"].to_pylist(), strict=True):
-        total[k] += np.frombuffer(counts, np.int64)
+        total[k] = np.frombuffer(counts, np.uint16)
     return total.ravel()
 
 
@@ -103,7 +114,7 @@ def signatures(docs: DataFrame, id_col: str, text_col: str, orders, size: int) -
                 rows = []
                 for s in sets:
                     bits = (np.bincount((s >> np.uint64(20)).astype(np.int64) % (64 * SKETCH), minlength=64 * SKETCH) & 1).astype(np.uint8)
-                    rows.append((set_name(s) if len(s) else None, len(s), orders.value.prefix(s, 3).view(np.int64), np.packbits(bits).view(np.int64)))
+                    rows.append((set_name(s) if len(s) else None, len(s), orders.value.prefix(s, 0).view(np.int64), np.packbits(bits).view(np.int64)))
                 names, n, prefix, sketch = zip(*rows, strict=True)
                 yield pa.RecordBatch.from_pydict(
                     {id_col: batch.column(0).slice(start, len(sets)), "set": pa.array(names, pa.int64()), "n": pa.array(n, pa.int64()), "prefix": pa.array(prefix, longs), "sketch": pa.array(sketch, longs)}
@@ -140,7 +151,7 @@ def verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, id_col: str, te
             for _, sets in sets_of(chosen, size):
                 new = {name: s for s in sets if len(s) and (name := set_name(s)) not in seen}
                 seen.update(new)
-                prefixes = ([(orders.value.prefix(s, seed) >> np.uint64(32)).astype(np.uint32).view(np.int32) for s in new.values()] for seed in (4, 5))
+                prefixes = ([(orders.value.prefix(s, order) >> np.uint64(32)).astype(np.uint32).view(np.int32) for s in new.values()] for order in (1, 2))
                 second, third = (pa.array(p, pa.list_(pa.int32())) for p in prefixes)
                 shingles = pa.array([s.view(np.int64) for s in new.values()], pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_pydict({"set": pa.array([*new], pa.int64()), "second": second, "third": third, "shingles": shingles})
@@ -168,7 +179,12 @@ def components(links: DataFrame) -> DataFrame:
     which halves what is left of long chains. Each round is written to the
     shared folder, and the joins read stored tables on both sides, so that Spark
     can split the edges of a node that has very many.
+
+    First, where a node b has links from several nodes a, the others are linked to
+    the smallest of them in place of b, which leaves few links in a large group.
     """
+    links = links.join(links.groupBy("b").agg(F.min("a").alias("least")), "b")
+    links = links.select(F.col("least").alias("a"), F.explode(F.array("a", "b")).alias("b")).where("a != b").distinct()
     edges = stored(links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "edges")
     labels = stored(edges.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("label")), "labels")
     while True:
