@@ -4,8 +4,8 @@ Pages are not parsed into trees. An element is found by a regular
 expression on its tag and one whole token of its class attribute, after
 comments, scripts and styles are removed; its text is its inner HTML with
 tags dropped (no separator), entities decoded and Unicode whitespace trimmed
-at both ends. Nested elements of the same tag are not matched as a pair;
-callers detect that case and set such input aside.
+at both ends. Tables and their rows may hold others of their kind: those are cut
+at their own closing tag, found by counting.
 """
 
 from __future__ import annotations
@@ -23,9 +23,8 @@ from pyspark.sql.types import StringType
 NOISE = r"(?is)<!--.*?-->|<script\b.*?</script\s*>|<style\b.*?</style\s*>"
 # An element by tag and one whole, case-sensitive class token; group 1 is its inner HTML.
 ELEM = r"""(?is)<{tag}\b[^>]*\sclass\s*=\s*["'](?:[^"']*\s)?(?-i:{cls})(?:\s[^"']*)?["'][^>]*>(.*?)</{tag}\s*>"""
-# Any span, and any table row; group 1 is the inner HTML.
+# Any span; group 1 is the inner HTML.
 SPAN = r"(?is)<span\b[^>]*>(.*?)</span\s*>"
-ROW = r"(?is)<tr\b[^>]*>(.*?)</tr\s*>"
 # An opening or closing tag.
 TAG = r"</?[A-Za-z][^>]*>"
 # Unicode whitespace (plus the four separator controls Python also strips) at either end.
@@ -49,6 +48,47 @@ def all_matches(html: Column, pattern: str) -> Column:
     return F.regexp_extract_all(html, F.lit(pattern), 1)
 
 
+def _to_own_end(parts: Column, tag: str) -> Column:
+    """The inner HTML of an element, given what follows its opening tag, split after each closing tag."""
+    step = F.struct(F.lit("").alias("text"), F.lit(1).alias("open"))
+
+    def add(held: Column, part: Column) -> Column:
+        still_open = held["open"] + F.regexp_count(part, F.lit(rf"(?i)<{tag}\b")) - 1
+        return F.when(held["open"] == 0, held).otherwise(
+            F.struct(F.concat(held["text"], part).alias("text"), still_open.alias("open"))
+        )
+
+    return F.regexp_replace(F.aggregate(parts, step, add)["text"], rf"(?i)</{tag}\s*>\z", "")
+
+
+def _after_closings(html: Column, tag: str) -> Column:
+    return F.split(html, rf"(?i)(?<=</{tag}\s{{0,9}}>)")
+
+
+def first_table(html: Column, cls: str) -> Column:
+    """Inner HTML of the first table whose class has the token `cls`, with any tables inside it."""
+    opening = element_pattern("table", cls).removesuffix(r"(.*?)</table\s*>").removeprefix("(?is)")
+    rest = F.regexp_replace(html, rf"(?is)\A.*?{opening}", "")
+    return F.when(html.rlike(rf"(?is){opening}"), _to_own_end(_after_closings(rest, "table"), "table"))
+
+
+def table_rows(table: Column) -> Column:
+    """Inner HTML of every row in document order; a row around a nested table comes before the rows in it."""
+    pieces = F.split(table, r"(?i)(?=<tr\b)")
+
+    def inner(piece: Column, i: Column) -> Column:
+        own = F.regexp_replace(piece, r"(?i)\A<tr\b[^>]*>", "")
+        closed = F.regexp_extract(own, r"(?is)\A(.*?)</tr\s*>", 1)
+        around = F.regexp_replace(F.array_join(F.slice(pieces, i + 1, F.size(pieces)), ""), r"(?i)\A<tr\b[^>]*>", "")
+        return (
+            F.when(~piece.rlike(r"(?i)\A<tr\b"), F.lit(None))
+            .when(own.rlike(r"(?i)</tr\s*>"), closed)
+            .otherwise(_to_own_end(_after_closings(around, "tr"), "tr"))
+        )
+
+    return F.filter(F.transform(pieces, inner), lambda row: row.isNotNull())
+
+
 def first(array: Column) -> Column:
     """First element, or null for an empty or null array."""
     return F.get(array, 0)

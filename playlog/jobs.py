@@ -16,7 +16,7 @@ from playlog.plans import approx, feed, graphs, listeners, loading, models, page
 from playlog.sources import pages as page_source
 from playlog.session import prepare, scratch_path
 from playlog.sources.store import create_store as create_store_tables
-from playlog.sources.store import empty_store, read_flat_store
+from playlog.sources.store import empty_store, existing_tables, read_flat_store
 from playlog.sources.tables import read_table
 
 
@@ -83,9 +83,9 @@ def query_store(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def create_store(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Creates an empty store in a new folder under the checkpoint folder and describes it."""
+    """Creates the store tables that the folder lacks, in a new folder, and describes all four."""
     prepare(spark)
-    return create_store_tables(spark, scratch_path(spark, "store"))
+    return create_store_tables(spark, scratch_path(spark, "store"), existing_tables(spark, tables_dir))
 
 
 # Loading --------------------------------------------------------------------
@@ -96,14 +96,20 @@ def _load(spark: SparkSession, tables_dir: str):
     return plays, store, loading.plan_load(plays, store)
 
 
+def _write_load(spark: SparkSession, plays: DataFrame, base, rejects: DataFrame | None = None) -> DataFrame:
+    """Writes what one load adds over `base` to a new store folder, rejects included; returns the claims."""
+    path = scratch_path(spark, "store")
+    loading.append_plays(spark, path, plays, base=base, extra=None if rejects is None else {"rejects": rejects})
+    return loading.claimed_in_store(spark, path, base=base)
+
+
 def play_feed_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, _, result = _load(spark, tables_dir)
-    return result.claimed.select(*loading.CLAIM_COLUMNS)
+    """Loads the feed over the given store and returns the station minutes it claimed."""
+    return _write_load(spark, _plays(spark, tables_dir), _store(spark, tables_dir))
 
 
 def new_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, _, result = _load(spark, tables_dir)
-    return result.new_bands
+    return load.new_bands(load.valid_plays(_plays(spark, tables_dir)), _store(spark, tables_dir).band)
 
 
 def new_catalogue_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,8 +123,8 @@ def resolve_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def claim_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, _, result = _load(spark, tables_dir)
-    return result.claimed.select("broadcast_id", "station", "broadcast_datetime", "seq")
+    claimed = load.claim_slots(load.valid_plays(_plays(spark, tables_dir)), _store(spark, tables_dir).broadcast)
+    return claimed.select("broadcast_id", "station", "broadcast_datetime", "seq")
 
 
 def link_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,7 +137,11 @@ def assign_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def replay_and_late(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return loading.replay_and_late(read_table(spark, tables_dir, "plays"), _store(spark, tables_dir))
+    """Loads the feed's quarters in the order 1, 2, 2, 4, 3; returns the minutes each claimed."""
+    store, path = _store(spark, tables_dir), scratch_path(spark, "replay")
+    loading.seq_quartiles(_plays(spark, tables_dir)).write.partitionBy("batch").parquet(f"{path}/batches")
+    labelled = spark.read.parquet(f"{path}/batches")
+    return loading.replay_and_late(spark, f"{path}/store", labelled, store)
 
 
 # Store checks ----------------------------------------------------------------
@@ -141,7 +151,7 @@ def store_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = _store(spark, tables_dir)
     path = scratch_path(spark, "audit")
     audit.store_violations(store).write.partitionBy("rule").parquet(path)
-    written = spark.read.parquet(path)
+    written = spark.read.schema("table_name string, row string, rule string").parquet(path)
     return audit.audit_counts(written)
 
 
@@ -187,7 +197,7 @@ def lookback_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def page_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return extract.page_status(extract.spread_pages(_pages(spark, tables_dir)))
+    return extract.page_status(_pages(spark, tables_dir))
 
 
 def page_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -230,15 +240,24 @@ def refetch_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pages.refetch_changes(_extracted(spark, tables_dir))
 
 
+def _load_extracted(spark: SparkSession, extracted: DataFrame, base, drop_live: bool = False) -> DataFrame:
+    return _write_load(spark, extract.plays_of(extracted, drop_live), base, extract.rejects_of(extracted))
+
+
 def weekly_page_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The weekly run over the given store: lookback pages, extracted and loaded."""
     chosen = page_source.lookback_pages(_pages(spark, tables_dir))
-    return pages.load_extracted(_extracted(spark, tables_dir, chosen), _store(spark, tables_dir))
+    return _load_extracted(spark, _extracted(spark, tables_dir, chosen), _store(spark, tables_dir))
 
 
 def page_archive_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole archive loaded into an empty store in fetch order."""
-    return pages.load_extracted(_extracted(spark, tables_dir), empty_store(spark))
+    return _load_extracted(spark, _extracted(spark, tables_dir), empty_store(spark))
+
+
+def backfill_without_live(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The archive loaded without rows marked Live, whose time is only that of the fetch."""
+    return _load_extracted(spark, _extracted(spark, tables_dir), empty_store(spark), drop_live=True)
 
 
 def page_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:

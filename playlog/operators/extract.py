@@ -1,8 +1,8 @@
 """From saved playlist pages to plays and quarantined rejects.
 
 Each page is read on its own: the date header, the first schedule table and
-its rows. Nothing here shuffles; the only join is with the station list, which
-is broadcast after its size is checked. Every schedule row ends either as a
+its rows. Pages are not shuffled; the only join is with the short station list.
+Every schedule row ends either as a
 play or as a reject with the first reason that applies:
 
 page level  no_date_header, bad_date_header, no_schedule, unsupported_markup
@@ -17,16 +17,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlog.functions.html import (
-    ROW,
     SPAN,
     all_matches,
     element_text,
     elements,
     first,
+    first_table,
     strip_noise,
+    table_rows,
 )
 from playlog.functions.text import LIVE, clock_parts, has_separator, header_day_month, local_epoch, split_track
-from playlog.operators.joins import checked_join
 
 PAGE_REASONS = ("no_date_header", "bad_date_header", "no_schedule", "unsupported_markup")
 ROW_REASONS = ("missing_cell", "no_separator", "bad_clock", "bad_timestamp")
@@ -43,24 +43,11 @@ def url_offset(url: Column) -> Column:
 def with_station_zone(pages: DataFrame, stations: DataFrame) -> DataFrame:
     """Add each page's station zone, UTC for stations not in the list."""
     zones = stations.select("station", F.col("tz").alias("_tz"))
-    return checked_join(pages, zones, "station", "left").withColumn(
+    return pages.join(zones, "station", "left").withColumn(
         "tz", F.coalesce(F.col("_tz"), F.lit("UTC"))
     ).drop("_tz")
 
 
-def spread_pages(pages: DataFrame) -> DataFrame:
-    """Spread pages over all cores when the scan yields fewer partitions.
-
-    Reading a page is CPU work on one large string, so a file with a single row
-    group would otherwise be read by one task. Large archives already scan
-    into many partitions and are left as they are.
-    """
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < cores:
-        return pages.repartition(cores, "page_id")
-    return pages
-
-
 PAGE_COLUMNS = ["page_id", "station", "url", "day_offset", "fetched_at", "tz"]
 
 
@@ -70,19 +57,20 @@ def page_frame(pages: DataFrame, stations: DataFrame) -> DataFrame:
     The raw document is dropped as soon as the date list and the schedule
     tables are cut out of it, so later stages carry only small strings.
     """
-    framed = with_station_zone(spread_pages(pages), stations)
+    framed = with_station_zone(pages, stations)
     clean = strip_noise(F.col("html"))
     cut = framed.select(
         *PAGE_COLUMNS,
         first(elements(clean, "ul", "playlist__schedule")).alias("_date_list"),
-        elements(clean, "table", "tablelist-schedule").alias("_tables"),
+        F.size(elements(clean, "table", "tablelist-schedule")).cast("int").alias("schedules"),
+        first_table(clean, "tablelist-schedule").alias("schedule"),
     )
     cut = cut.select(
         *PAGE_COLUMNS,
         F.col("_date_list").isNotNull().alias("_has_list"),
         first(all_matches(F.col("_date_list"), SPAN)).alias("_span"),
-        F.size("_tables").cast("int").alias("schedules"),
-        first(F.col("_tables")).alias("schedule"),
+        "schedules",
+        "schedule",
     )
     framed = cut.withColumn(
         "header", F.when(F.col("_span").isNotNull(), element_text(F.col("_span")))
@@ -127,7 +115,7 @@ def schedule_rows(frame: DataFrame) -> DataFrame:
     """
     page_entry = F.array(F.struct(F.lit(None).cast("int").alias("pos"), F.lit(None).cast("string").alias("row")))
     row_entries = F.transform(
-        F.coalesce(all_matches(F.col("schedule"), ROW), F.array().cast("array<string>")),
+        F.coalesce(table_rows(F.col("schedule")), F.array().cast("array<string>")),
         lambda row, i: F.struct(i.cast("int").alias("pos"), row.alias("row")),
     )
     entries = frame.select(*FRAME_COLUMNS, F.inline(F.concat(page_entry, row_entries)))
@@ -215,8 +203,14 @@ def materialize(extracted: DataFrame, path: str) -> DataFrame:
     return extracted.sparkSession.read.parquet(path)
 
 
-def plays_of(extracted: DataFrame) -> DataFrame:
-    """Plays: valid rows of pages not rejected as a whole."""
+def plays_of(extracted: DataFrame, drop_live: bool = False) -> DataFrame:
+    """Plays: valid rows of pages not rejected as a whole.
+
+    With `drop_live`, rows marked `Live` are left out: their time is that of the
+    fetch, so a later fetch would record the same airing at another minute.
+    """
+    if drop_live:
+        extracted = extracted.where(~F.col("time_text").eqNullSafe(LIVE))
     return extracted.where(
         F.col("row_pos").isNotNull() & F.col("page_reason").isNull() & F.col("row_reason").isNull()
     ).select("page_id", "row_pos", "station", "band_name", "song_name", "broadcast_datetime", "seq")

@@ -28,7 +28,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlog.operators.ids import dense_ids, max_id
-from playlog.operators.joins import checked_join
 
 PLAY_FIELDS = ("band_name", "song_name", "broadcast_datetime")
 
@@ -84,7 +83,7 @@ def band_keys(band: DataFrame, added_bands: DataFrame) -> DataFrame:
 def batch_songs(valid: DataFrame, bands: DataFrame) -> DataFrame:
     """Distinct (band_name, song_name) of the batch with the artist id and first seq."""
     pairs = valid.groupBy("band_name", "song_name").agg(F.min("seq").alias("first_seq"))
-    return checked_join(pairs, bands, "band_name")
+    return pairs.join(bands, "band_name")
 
 
 def new_songs(pairs: DataFrame, song: DataFrame) -> DataFrame:
@@ -142,7 +141,7 @@ def claim_slots(valid: DataFrame, broadcast: DataFrame) -> DataFrame:
 
 def link_plays(claimed: DataFrame, keys: DataFrame) -> DataFrame:
     """One link per newly claimed minute to the song of its winning play."""
-    return checked_join(claimed, keys, ["band_name", "song_name"]).select(
+    return claimed.join(keys, ["band_name", "song_name"]).select(
         "song_id", "broadcast_id"
     )
 
@@ -188,7 +187,7 @@ def load_plays(plays: DataFrame, band: DataFrame, song: DataFrame, broadcast: Da
 
 def resolve_keys(plays: DataFrame, result: LoadResult) -> DataFrame:
     """Every valid play with its artist id and song id, stored ids first."""
-    return checked_join(valid_plays(plays), result.keys, ["band_name", "song_name"]).select(
+    return valid_plays(plays).join(result.keys, ["band_name", "song_name"]).select(
         "seq", "band_id", "song_id"
     )
 

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playlog.operators.joins import checked_join
 from playlog.operators.load import valid_plays
 from playlog.operators.sequence import day_bucket, exact_median, previous_in_group, running_max, seq_bucket
 
@@ -62,7 +61,7 @@ def weekly_chart(plays: DataFrame, size: int = 20) -> DataFrame:
 
 def with_zone(df: DataFrame, stations: DataFrame) -> DataFrame:
     zones = stations.select("station", F.col("tz").alias("_tz"))
-    return checked_join(df, zones, "station", "left").withColumn(
+    return df.join(zones, "station", "left").withColumn(
         "tz", F.coalesce("_tz", F.lit("UTC"))
     ).drop("_tz")
 

@@ -10,6 +10,8 @@ cut their lineage with reliable checkpoints between rounds.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,7 +38,7 @@ def transitions(plays: DataFrame, within: int = TRANSITION_SECONDS) -> DataFrame
     )
 
 
-def artist_transition_components(plays: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def artist_transition_components(plays: DataFrame) -> DataFrame:
     """Connected groups of artists linked by transitions, labelled by their smallest name.
 
     Every artist starts with its own name as label and repeatedly takes the
@@ -51,7 +53,7 @@ def artist_transition_components(plays: DataFrame, max_rounds: int = 1000) -> Da
     labels = airings(plays).select("band_name").distinct().select(
         F.col("band_name").alias("node"), F.col("band_name").alias("label")
     ).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         offered = edges.join(labels.withColumnRenamed("node", "a"), "a").groupBy(F.col("b").alias("node")).agg(
             F.min("label").alias("offer")
         )
@@ -69,7 +71,7 @@ def artist_transition_components(plays: DataFrame, max_rounds: int = 1000) -> Da
 
 
 def song_transition_rank(
-    plays: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, max_rounds: int = 500, check_every: int = 5
+    plays: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, check_every: int = 5
 ) -> DataFrame:
     """PageRank of songs over weighted transitions; songs without out-edges jump uniformly.
 
@@ -96,7 +98,7 @@ def song_transition_rank(
     edges = weights.join(out, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")).checkpoint()
     has_out = out.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
     ranks = node_ids.withColumn("rank", F.lit(1.0 / n)).join(has_out, "node", "left").checkpoint()
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         dangling = ranks.where(F.col("has_out").isNull()).agg(
             F.coalesce(F.sum("rank"), F.lit(0.0)).alias("dangling"), F.lit(1).alias("_k")
         )

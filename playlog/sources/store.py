@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from playlog import schemas
-from playlog.sources.tables import empty_table, read_table
+from playlog.sources.tables import empty_table, read_table, table_path
 
 COMMITS = StructType([StructField("batch_id", LongType(), True), StructField("rows", LongType(), True)])
 
@@ -61,8 +61,12 @@ def _with_batch(schema: StructType) -> StructType:
 
 
 def _read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    return _read_if_there(spark, path, _with_batch(schema))
+
+
+def _read_if_there(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
     try:
-        return spark.read.schema(_with_batch(schema)).parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return None
@@ -78,19 +82,25 @@ def last_committed_batch(spark: SparkSession, store_dir: str) -> int:
     return int(value) if value is not None else 0
 
 
-def create_store(spark: SparkSession, store_dir: str) -> DataFrame:
+def existing_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """Those of the four tables that a folder holds as `<name>.parquet`."""
+    found = {name: _read_if_there(spark, table_path(tables_dir, name), schemas.TABLES[name]) for name in schemas.STORE_TABLES}
+    return {name: df for name, df in found.items() if df is not None}
+
+
+def create_store(spark: SparkSession, store_dir: str, existing: dict[str, DataFrame] | None = None) -> DataFrame:
     """Create the four tables where missing, keeping existing ones untouched.
 
-    Returns one row per table and column with its type and the table's row
-    count after the call.
+    `existing` names tables kept elsewhere, which need no new one. Returns one row
+    per table and column with its type and the table's row count after the call.
     """
-    rows = []
+    existing, rows = existing or {}, []
     for name in schemas.STORE_TABLES:
         path = f"{store_dir}/{name}"
-        if _read_partitioned(spark, path, schemas.TABLES[name]) is None:
+        if name not in existing and _read_partitioned(spark, path, schemas.TABLES[name]) is None:
             empty_table(spark, name).write.mode("errorifexists").parquet(f"{path}/batch_id=0")
     store = open_store(spark, store_dir)
-    for name, df in store.tables().items():
+    for name, df in (store.tables() | existing).items():
         count = df.count()
         for field in schemas.TABLES[name].fields:
             rows.append((name, field.name, field.dataType.simpleString(), count))

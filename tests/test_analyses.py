@@ -7,6 +7,7 @@ from collections import defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
+from playlog import schemas
 from playlog.plans import approx, feed, graphs, models, similar
 from playlog.sources.store import Store, read_flat_store
 from playlog.sources.tables import read_table
@@ -193,3 +194,17 @@ def test_forecast_and_clusters_cover_their_inputs(spark, data_root):
     forecast = models.play_forecast(plays)
     assert forecast.where(F.col("forecast") < 0).count() == 0
     assert forecast.select("week_start").distinct().count() == 1
+
+
+def test_forecast_leaves_out_the_unfinished_week(spark):
+    week, monday = 7 * 86_400, 4 * 86_400  # 5 January 1970 was a Monday
+    counts = {"A": [4, 8, 2], "B": [0, 0, 1], "C": [6, 0, 0]}  # airings in two whole weeks and a begun one
+    rows = [
+        ("s", 0, band, "x", monday + w * week + 60 * (100 * ord(band) + k))
+        for band, weekly in counts.items() for w, n in enumerate(weekly) for k in range(n)
+    ]
+    rows.append(("t", 0, "D", "x", monday + 2 * week - 60))  # on the last Sunday
+    found = {r.band_name: r for r in models.play_forecast(spark.createDataFrame(rows, schemas.PLAYS)).collect()}
+    assert {b: round(r.forecast, 6) for b, r in found.items()} == {"A": round(20 / 3, 6), "B": 0, "C": 2, "D": round(2 / 3, 6)}
+    assert {str(r.week_start) for r in found.values()} == {"1970-01-19"}
+    assert (found["A"].last_week, found["A"].backtest_error, found["A"].naive_error) == (8, 4, 4)

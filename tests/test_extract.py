@@ -2,6 +2,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from playlog.functions.html import drop_tags, first_table, table_rows
 from playlog.operators import extract
 from playlog.plans import pages as page_plans
 from playlog.session import scratch_path
@@ -125,3 +126,13 @@ def test_station_zone_and_live_time(spark):
     got = {r.row_pos: r.broadcast_datetime for r in extract.plays_of(ex).collect()}
     # 08:15 local (UTC-4 after the change) and 02:30 local, a skipped time moved forward.
     assert got == {0: 1710072900, 1: 1710055800}
+
+
+def test_rows_after_a_nested_table_are_kept(spark):
+    row = '<tr><td class="tablelist-schedule__time">{t}</td><td class="track_history_item">{x}</td></tr>'
+    inner = '<tr><td><TABLE class="inner"><tr><td>x</td></tr></TABLE ></td></tr>'
+    table = '<table class="a tablelist-schedule">' + row.format(t="1", x="a") + inner + row.format(t="2", x="b") + "</table>"
+    page = f"<p>{table}<table class='tablelist-schedule'>{row.format(t='3', x='c')}</table></p>"
+    df = spark.createDataFrame([(page,), ("<p>none</p>",)], "html string").select(first_table(F.col("html"), "tablelist-schedule").alias("t"))
+    cells = df.select(F.transform(table_rows(F.col("t")), lambda r: drop_tags(r)).alias("rows")).collect()
+    assert [r.rows for r in cells] == [["1a", "x", "x", "2b"], None]

@@ -4,7 +4,9 @@ from playlog.operators import extract
 from playlog.operators.ids import dense_ids
 from playlog.plans import loading, reports
 from playlog.session import scratch_path
-from playlog.sources.store import append_batch, create_store, empty_store, open_store
+from playlog import jobs
+from playlog.operators import audit
+from playlog.sources.store import append_batch, create_store, empty_store, existing_tables, open_store
 from tests.pages_fixture import golden_pages, stations
 
 PLAYS_SCHEMA = "station string, seq long, band_name string, song_name string, broadcast_datetime long"
@@ -77,20 +79,22 @@ def test_first_seq_wins_and_losers_are_catalogued(spark):
     assert result.rejects.count() == 2
 
 
-def test_sequential_batches_equal_one_ordered_pass(spark):
-    plays = odd_plays(spark)
-    labelled = plays.withColumn("batch", F.when(F.col("seq") <= 3, 1).when(F.col("seq") <= 6, 2).otherwise(3))
-    one_pass = sorted(tuple(r) for r in loading.load_in_order(labelled, empty_store(spark), (1, 2, 2, 3)).drop("batch").collect())
-
+def test_repeated_and_late_batches_only_take_free_minutes(spark):
+    rows = [  # station, seq, band, song, time, batch
+        ("s", 1, "A", "x", 60, 1), ("s", 2, "B", "y", 120, 2), ("s", 3, "A", "late", 180, 3), ("s", 4, "C", "late", 240, 3),
+        ("s", 5, "C", "z", 180, 4), ("s", 6, "D", "w", 60, 4), ("s", 7, None, "w", 300, 4),
+    ]
+    labelled = spark.createDataFrame([r[:5] for r in rows], PLAYS_SCHEMA).withColumn(
+        "batch", F.element_at(F.array(*[F.lit(r[5]) for r in rows]), F.col("seq").cast("int"))
+    )
     store_dir = scratch_path(spark, "test-store")
-    create_store(spark, store_dir)
-    for batch_id, label in enumerate((1, 2, 2, 3), start=1):
-        loading.append_plays(spark, store_dir, labelled.where(F.col("batch") == label).drop("batch"), batch_id)
-    sequential = sorted(tuple(r) for r in loading.claimed_in_store(spark, store_dir).collect())
-    assert sequential == one_pass
-    store = open_store(spark, store_dir)
-    assert store.band.count() == 4
-    assert store.broadcast.count() == len(one_pass)
+    claimed = loading.replay_and_late(spark, store_dir, labelled, empty_store(spark)).collect()
+    assert sorted((r.broadcast_datetime, r.band_name, r.batch) for r in claimed) == [(60, "A", 1), (120, "B", 2), (180, "C", 4), (240, "C", 3)]
+    store = open_store(spark, store_dir, keep_batch=True)
+    for name, table in store.tables().items():
+        assert table.where("batch_id = 3").count() == 0, name  # the repeated load
+    assert sorted(r.band_name for r in store.band.collect()) == ["A", "B", "C", "D"]
+    assert spark.read.parquet(f"{store_dir}/rejects").count() == 1
 
 
 def test_reload_claims_nothing_and_uncommitted_batch_is_invisible(spark):
@@ -123,3 +127,21 @@ def test_store_creation_is_idempotent(spark):
     assert first == second
     assert [r.rows for r in first] == [0] * len(first)
     assert reports.most_common_songs(open_store(spark, store_dir)).count() == 0
+
+
+def test_only_missing_tables_are_created(spark):
+    folder, store_dir = scratch_path(spark, "test-flat"), scratch_path(spark, "test-rest")
+    spark.createDataFrame([(1, "A"), (2, "B")], "band_id long, band_name string").write.parquet(f"{folder}/band.parquet")
+    existing = existing_tables(spark, folder)
+    assert [*existing] == ["band"]
+    counts = {r.table_name: r.rows for r in create_store(spark, store_dir, existing).collect()}
+    assert counts == {"band": 2, "song": 0, "broadcast": 0, "song_broadcast": 0}
+
+
+def test_a_clean_store_reports_every_rule_at_zero(spark):
+    folder = scratch_path(spark, "test-clean")
+    loading.append_plays(spark, f"{folder}/store", odd_plays(spark), 1)
+    for name, table in open_store(spark, f"{folder}/store").tables().items():
+        table.write.parquet(f"{folder}/{name}.parquet")
+    found = {r.rule: r.violations for r in jobs.store_audit(spark, folder).collect()}
+    assert found == dict.fromkeys(audit.AUDIT_RULES, 0)
