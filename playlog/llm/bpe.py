@@ -17,6 +17,7 @@ from playlog.llm.texts import Shared, column_type, map_texts
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 NO_PAIR = 1 << 62
+FAN_OUT = 16  # children of a tree node; most words fit into one
 
 
 class Ranks:
@@ -52,49 +53,39 @@ class Ranks:
     def merge(self, word: bytes) -> list[int]:
         """The ids of one split match: the lowest-ranked pair merges first, the leftmost of equals.
 
-        Leaf i of the tree holds rank * size + i for the pair that starts at byte
-        i, so the root names the pair to merge next. A merge changes three
-        leaves: its own pair, the one before it and the one it swallows.
+        Leaf i of the tree holds rank * n + i for the pair that starts at byte i,
+        and each node above the least of its FAN_OUT children, so the top names the
+        pair to merge next. A merge changes three leaves: its own pair, the one
+        before it and the one it swallows.
         """
         if word in self.ids:
             return [self.ids[word]]
         ids = [self.ids[bytes([b])] for b in word]
-        n, pairs = len(ids), self.pairs
-        size = 1 << (n - 1).bit_length()
-        tree = [NO_PAIR] * (2 * size)
-        for i in range(n - 1):
-            rank = pairs.get((ids[i], ids[i + 1]))
-            if rank is not None:
-                tree[size + i] = rank * size + i
-        for i in range(size - 1, 0, -1):
-            a, b = tree[2 * i], tree[2 * i + 1]
-            tree[i] = a if a < b else b
+        n, pair = len(ids), self.pairs.get
+        leaves = [NO_PAIR if (r := pair(p)) is None else r * n + i for i, p in enumerate(zip(ids, ids[1:]))] + [NO_PAIR]
+        levels = [leaves]
+        while len(levels[-1]) > FAN_OUT:
+            low = levels[-1]
+            levels.append([min(low[i : i + FAN_OUT]) for i in range(0, len(low), FAN_OUT)])
+        top, above = levels[-1], list(zip(levels, levels[1:]))
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        while tree[1] != NO_PAIR:
-            rank, i = divmod(tree[1], size)
-            j = after[i]
+        while (least := min(top)) != NO_PAIR:
+            rank, i = divmod(least, n)
+            j, p = after[i], before[i]
             k = after[i] = after[j]
             ids[i], ids[j] = rank, -1
-            changed = [(j, NO_PAIR), (i, NO_PAIR)]
+            leaves[i] = leaves[j] = NO_PAIR
             if k < n:
                 before[k] = i
-                right = pairs.get((rank, ids[k]))
-                if right is not None:
-                    changed[1] = (i, right * size + i)
-            if (p := before[i]) >= 0:
-                left = pairs.get((ids[p], rank))
-                changed.append((p, NO_PAIR if left is None else left * size + p))
-            for leaf, value in changed:
-                node = size + leaf
-                tree[node] = value
-                while node > 1:
-                    other = tree[node ^ 1]
-                    if other < value:
-                        value = other
-                    node >>= 1
-                    if tree[node] == value:
-                        break
-                    tree[node] = value
+                if (right := pair((rank, ids[k]))) is not None:
+                    leaves[i] = right * n + i
+            if p >= 0:
+                left = pair((ids[p], rank))
+                leaves[p] = NO_PAIR if left is None else left * n + p
+            for leaf in (max(p, 0), i, j) if above else ():
+                for low, high in above:
+                    leaf //= FAN_OUT
+                    high[leaf] = min(low[leaf * FAN_OUT : (leaf + 1) * FAN_OUT])
         return [i for i in ids if i >= 0]
 
     def decode(self, ids: list[int]) -> bytes:
