@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 
 from playlog.llm.bloom import build_filter, filter_bits, without_rows
 from playlog.llm.shingles import mixed, shingle_sets
-from playlog.llm.texts import Shared, column_type, named_texts, slices, stored
+from playlog.llm.texts import Shared, column_type, discard, named_texts, slices, stored
 
 CELLS = 1 << 23  # counters for how common shingles are
 SEGMENT = 1 << 17
-SKETCH = 8  # 64-bit words
+SKETCH, WIDE_SKETCH = 8, 128  # 64-bit words
 BATCH_CHARS = 250_000
 
 
@@ -64,6 +64,15 @@ def set_name(shingles: np.ndarray) -> int:
     return int(mixed(mixed(shingles, 2).sum(dtype=np.uint64, keepdims=True)).view(np.int64)[0])
 
 
+def sketch_of(shingles: np.ndarray, words: int) -> np.ndarray:
+    """Bit i tells whether an odd number of shingles hash to i.
+
+    Two sketches differ in at most as many bits as the sets differ in shingles.
+    """
+    hits = np.bincount((shingles >> np.uint64(20)).astype(np.int64) % (64 * words), minlength=64 * words)
+    return np.packbits((hits & 1).astype(np.uint8)).view(np.int64)
+
+
 def shingle_counts(docs: DataFrame, text_col: str, size: int) -> np.ndarray:
     """How many distinct shingles of all documents fall into each of CELLS cells.
 
@@ -101,20 +110,13 @@ def shingle_counts(docs: DataFrame, text_col: str, size: int) -> np.ndarray:
 
 
 def signatures(docs: DataFrame, id_col: str, text_col: str, orders, size: int) -> DataFrame:
-    """(id, set, n, prefix, sketch) per document; documents with equal shingles have equal `set`.
-
-    Bit i of the sketch tells whether an odd number of shingles hash to i. Two
-    sketches differ in at most as many bits as the sets differ in shingles.
-    """
+    """(id, set, n, prefix, sketch) per document; documents with equal shingles have equal `set`."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         longs = pa.list_(pa.int64())
         for batch in batches:
             for start, sets in sets_of(batch.column(1), size):
-                rows = []
-                for s in sets:
-                    bits = (np.bincount((s >> np.uint64(20)).astype(np.int64) % (64 * SKETCH), minlength=64 * SKETCH) & 1).astype(np.uint8)
-                    rows.append((set_name(s) if len(s) else None, len(s), orders.value.prefix(s, 0).view(np.int64), np.packbits(bits).view(np.int64)))
+                rows = [(set_name(s) if len(s) else None, len(s), orders.value.prefix(s, 0).view(np.int64), sketch_of(s, SKETCH)) for s in sets]
                 names, n, prefix, sketch = zip(*rows, strict=True)
                 yield pa.RecordBatch.from_pydict(
                     {id_col: batch.column(0).slice(start, len(sets)), "set": pa.array(names, pa.int64()), "n": pa.array(n, pa.int64()), "prefix": pa.array(prefix, longs), "sketch": pa.array(sketch, longs)}
@@ -124,9 +126,27 @@ def signatures(docs: DataFrame, id_col: str, text_col: str, orders, size: int) -
     return docs.select(id_col, text_col).mapInArrow(sign, schema)
 
 
+def telling_prefixes(entries: DataFrame) -> DataFrame:
+    """(token, set, lead) of `entries` (set, token) that more than one set shares; `lead` is the least of them.
+
+    Near copies share whole runs of rare shingles. Of the shingles that exactly
+    the same sets share, one is kept: the others would only find the same pairs
+    again. Which sets share a shingle is told by their number and two 64-bit hashes.
+    """
+    by_token = Window.partitionBy("token")
+    shared = entries.withColumns({"lead": F.min("set").over(by_token), "last": F.max("set").over(by_token)})
+    shared = stored(shared.where("lead < last").drop("last"), "shared-prefixes")
+    sharing = [F.count(F.lit(1)).alias("sets"), *(F.bit_xor(F.xxhash64("set", F.lit(k))).alias(f"hash_{k}") for k in (0, 1))]
+    telling = shared.groupBy("token").agg(*sharing).groupBy("sets", "hash_0", "hash_1").agg(F.min("token").alias("token"))
+    kept = stored(shared.join(telling.select("token"), "token", "left_semi"), "telling-prefixes")
+    discard(shared)
+    return kept
+
+
 def near_enough(percent: int):
     """A pair (a_n, a_sketch, b_n, b_sketch) that the sizes and sketches don't rule out."""
-    apart = sum((F.bit_count(F.col("a_sketch")[i].bitwiseXOR(F.col("b_sketch")[i])) for i in range(SKETCH)), F.lit(0))
+    differing = F.zip_with("a_sketch", "b_sketch", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+    apart = F.aggregate(differing, F.lit(0), lambda total, bits: total + bits)
     sizes = F.col("a_n") + F.col("b_n")
     return (apart * (100 + percent) <= sizes * (100 - percent)) & (
         F.least("a_n", "b_n") * 100 >= F.greatest("a_n", "b_n") * percent
@@ -138,7 +158,8 @@ def verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, id_col: str, te
 
     The sets' shingles are made again for the pairs' documents alone. Before whole
     sets are moved and compared, the pair must share a prefix under two more
-    orders; half of each hash is enough for that, as it misses no shared one.
+    orders, for which half of each hash is enough, as it misses no shared one,
+    and must not be ruled out by sketches wide enough for long texts.
     """
     names = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
     wanted = stored(sets.select("set", "least_id").join(names, "set", "left_semi").select(F.xxhash64("least_id").alias("key")), "set-keys")
@@ -154,22 +175,27 @@ def verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, id_col: str, te
                 prefixes = ([(orders.value.prefix(s, order) >> np.uint64(32)).astype(np.uint32).view(np.int32) for s in new.values()] for order in (1, 2))
                 second, third = (pa.array(p, pa.list_(pa.int32())) for p in prefixes)
                 shingles = pa.array([s.view(np.int64) for s in new.values()], pa.list_(pa.int64()))
-                yield pa.RecordBatch.from_pydict({"set": pa.array([*new], pa.int64()), "second": second, "third": third, "shingles": shingles})
+                n = pa.array([len(s) for s in new.values()], pa.int64())
+                sketch = pa.array([sketch_of(s, WIDE_SKETCH) for s in new.values()], pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_pydict({"set": pa.array([*new], pa.int64()), "n": n, "second": second, "third": third, "sketch": sketch, "shingles": shingles})
 
     # The filter is applied where the sets are made: a second Python function in the stage would double its workers.
     keyed = docs.select(F.xxhash64(F.col(id_col)), text_col)
-    full = stored(keyed.mapInArrow(unfold, "`set` long, second array<int>, third array<int>, shingles array<long>"), "shingle-sets")
+    full = stored(keyed.mapInArrow(unfold, "`set` long, n long, second array<int>, third array<int>, sketch array<long>, shingles array<long>"), "shingle-sets")
 
     def with_sets(pairs: DataFrame, *columns: str) -> DataFrame:
         for k in ("a", "b"):
             pairs = pairs.join(full.select(F.col("set").alias(k), *(F.col(c).alias(f"{k}_{c}") for c in columns)), k)
         return pairs
 
-    near = with_sets(pairs, "second", "third").where(F.arrays_overlap("a_second", "b_second") & F.arrays_overlap("a_third", "b_third"))
+    near = with_sets(pairs, "n", "second", "third", "sketch").where(near_enough(percent))
+    near = near.where(F.arrays_overlap("a_second", "b_second") & F.arrays_overlap("a_third", "b_third"))
     both = F.size(F.array_intersect("a_shingles", "b_shingles"))
     union = F.size("a_shingles") + F.size("b_shingles") - both
     similar = with_sets(stored(near.select("a", "b").distinct(), "near-sets"), "shingles").where(both * 100 >= union * percent)
-    return stored(similar.select("a", "b").distinct(), "similar-sets")
+    similar = stored(similar.select("a", "b").distinct(), "similar-sets")
+    discard(full)
+    return similar
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -210,6 +236,9 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     found are joined into components. Then all remaining pairs that share a
     prefix shingle are compared, leaving out those already connected, so a
     group of many near copies needs few comparisons and no link is lost.
+
+    Large intermediate tables are deleted as soon as what is needed of them has
+    been written anew.
     """
     orders = Shared(docs.sparkSession, Orders(shingle_counts(docs, text_col, size), percent))
     signed = stored(signatures(docs, id_col, text_col, orders, size), "signatures")
@@ -219,10 +248,11 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         .agg(F.min(id_col).alias("least_id"), F.count(F.lit(1)).alias("size"), *(F.first(c).alias(c) for c in ("n", "prefix", "sketch"))),
         "sets",
     )
-    by_token = Window.partitionBy("token")
-    entries = sets.select("set", F.explode("prefix").alias("token"))
-    shared = entries.withColumns({"lead": F.min("set").over(by_token), "last": F.max("set").over(by_token)})
-    shared = stored(shared.where("lead < last").drop("last"), "shared-prefixes")
+    members = stored(signed.select(id_col, "set", F.col("n").alias("n_shingles")), "members")
+    discard(signed)
+    shared = telling_prefixes(sets.select("set", F.explode("prefix").alias("token")))
+    with_prefixes, sets = sets, stored(sets.drop("prefix"), "sets")
+    discard(with_prefixes)
 
     facts = {k: sets.select(F.col("set").alias(k), F.col("n").alias(f"{k}_n"), F.col("sketch").alias(f"{k}_sketch")) for k in ("a", "b")}
     first = shared.where("`set` != lead").select(F.col("lead").alias("a"), F.col("set").alias("b")).distinct()
@@ -249,7 +279,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     grouped = grouped.where("size > 1 or label is not null").select("set", "least_id", F.coalesce("label", "set").alias("label"))
     least = grouped.groupBy("label").agg(F.min("least_id").alias("component_id"))
     ids = stored(grouped.join(least, "label").select("set", "component_id"), "components")
-    return signed.select(id_col, F.col("n").alias("n_shingles"), "set").join(ids, "set", "left").select(
+    return members.join(ids, "set", "left").select(
         id_col, "n_shingles", F.coalesce("component_id", F.col(id_col)).alias("component_id")
     )
 
