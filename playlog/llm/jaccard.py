@@ -24,6 +24,7 @@ CELLS = 1 << 23  # counters for how common shingles are
 SEGMENT = 1 << 17
 SKETCH, WIDE_SKETCH = 8, 128  # 64-bit words
 BATCH_CHARS = 250_000
+REMEMBERED = 16  # earlier prefix shingles that an entry knows
 
 
 def cells(shingles: np.ndarray) -> np.ndarray:
@@ -263,12 +264,13 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     known = shared.drop("lead").join(groups, F.col("set") == F.col("node"), "left").select("token", "set", F.coalesce("label", "set").alias("label"))
     mixed_tokens = known.groupBy("token").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
     open_entries = known.join(mixed_tokens.select("token"), "token", "left_semi").join(sets.select("set", "n", "sketch"), "set")
-    open_entries = stored(open_entries, "open-prefixes")
-    left, right = (open_entries.select("token", *(F.col(c).alias(f"{k}_{c}") for c in ("set", "label", "n", "sketch"))) for k in ("a", "b"))
-    apart = left.join(
-        right,
-        (left["token"] == right["token"]) & (F.col("a_set") < F.col("b_set")) & (F.col("a_label") != F.col("b_label")) & near_enough(percent),
-    )
+    # A pair that shares many shingles is to be found at the first of them; where one just before is shared too, it was found already.
+    earlier = Window.partitionBy("set").orderBy("token").rowsBetween(-REMEMBERED, -1)
+    open_entries = stored(open_entries.withColumn("earlier", F.collect_list("token").over(earlier)), "open-prefixes")
+    columns = ("set", "label", "n", "sketch", "earlier")
+    left, right = (open_entries.select("token", *(F.col(c).alias(f"{k}_{c}") for c in columns)) for k in ("a", "b"))
+    unseen = (F.col("a_set") < F.col("b_set")) & (F.col("a_label") != F.col("b_label")) & ~F.arrays_overlap("a_earlier", "b_earlier")
+    apart = left.join(right, (left["token"] == right["token"]) & unseen & near_enough(percent))
     rest = stored(apart.select(F.col("a_set").alias("a"), F.col("b_set").alias("b")).distinct(), "candidates")
     if not rest.isEmpty():
         more = verified(rest, *check)
