@@ -15,6 +15,7 @@ from playlog.llm.texts import Shared, column_type, map_texts
 
 CHUNK_CHARS = 50_000
 OVERLAP_CHARS = 500
+JOINED = 256  # pieces encoded as one text
 
 
 def read_file(name: str, folder: str | None = None) -> bytes:
@@ -44,7 +45,33 @@ class LibraryTokenizer:
     def encoder(self) -> PieceEncoder:
         return PieceEncoder(self.encode, tuple(t.content for t in self.tokenizer.get_added_tokens_decoder().values()))
 
+    @cached_property
+    def token_bytes(self) -> np.ndarray:
+        """The length of each token; the vocabulary writes every byte as one character."""
+        vocabulary = self.tokenizer.get_vocab()
+        lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        lengths[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        return lengths
+
     def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text. Words with a space before them are encoded many at a time.
+
+        No token crosses from one such piece to the next, so the bytes of the
+        tokens tell where the ids of each piece end.
+        """
+        if not all(t[:1] == " " and t[1:2].strip() for t in texts):
+            return self.encode_each(texts)
+        groups = [texts[i : i + JOINED] for i in range(0, len(texts), JOINED)]
+        out = []
+        for group, found in zip(groups, self.tokenizer.encode_batch_fast(["".join(g) for g in groups], add_special_tokens=False), strict=True):
+            ids = np.array(found.ids, "<u4")
+            ends = np.cumsum([len(t.encode()) for t in group])
+            stops = (4 * (np.searchsorted(np.cumsum(self.token_bytes[ids]), ends) + 1)).tolist()
+            data = ids.tobytes()
+            out += [data[a:b] for a, b in zip([0, *stops], stops)]
+        return out
+
+    def encode_each(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
