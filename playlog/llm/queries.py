@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playlog.llm import bpe, decontaminate, dedup, jaccard, language, licenses, surrogates, token_store, tokens, warc
+from playlog.llm import bpe, collocations, decontaminate, dedup, jaccard, language, licenses, surrogates, token_store, tokens, warc
 from playlog.session import prepare, scratch_path
 
 LIBRARY_FILE = "byte_bpe_50k.json"
@@ -70,3 +70,8 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def replace_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its personal data replaced by surrogates."""
     return surrogates.replace_personal_data(table(spark, tables_dir, "documents"), SURROGATE_KEY)
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words occur together more often than by chance."""
+    return collocations.collocations(table(spark, tables_dir, "documents"))
