@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from playlog.llm import bpe, collocations, decontaminate, dedup, jaccard, language, licenses, surrogates, token_store, tokens, warc
+from playlog.llm import bpe, collocations, decontaminate, dedup, jaccard, language, licenses, scoring, surrogates, token_store, tokens, warc
 from playlog.session import prepare, scratch_path
 
 LIBRARY_FILE = "byte_bpe_50k.json"
@@ -72,6 +73,13 @@ def replace_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     return surrogates.replace_personal_data(table(spark, tables_dir, "documents"), SURROGATE_KEY)
 
 
+def model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The probability of every document under a model of word pairs that six sevenths of them teach."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    found = scoring.score_texts(table(spark, tables_dir, "documents"), held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The phrases of each language whose words occur together more often than by chance."""
     return collocations.collocations(table(spark, tables_dir, "documents"))
