@@ -4,8 +4,9 @@ Pages are not parsed into trees. An element is found by a regular
 expression on its tag and one whole token of its class attribute, after
 comments, scripts and styles are removed; its text is its inner HTML with
 tags dropped (no separator), entities decoded and Unicode whitespace trimmed
-at both ends. Tables and their rows may hold others of their kind: those are cut
-at their own closing tag, found by counting.
+at both ends. A row without a closing tag ends, as in a browser, where the next
+row of its table starts or the table ends. Only tables that hold other tables
+are read tag by tag, in one pass.
 """
 
 from __future__ import annotations
@@ -17,10 +18,10 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType
 
 # Markup that is never page content: comments, scripts and style sheets.
-NOISE = r"(?is)<!--.*?-->|<script\b.*?</script\s*>|<style\b.*?</style\s*>"
+NOISE = r"(?is)<(?:!--.*?--|script\b.*?</script\s*|style\b.*?</style\s*)>"
 # An element by tag and one whole, case-sensitive class token; group 1 is its inner HTML.
 ELEM = r"""(?is)<{tag}\b[^>]*\sclass\s*=\s*["'](?:[^"']*\s)?(?-i:{cls})(?:\s[^"']*)?["'][^>]*>(.*?)</{tag}\s*>"""
 # Any span; group 1 is the inner HTML.
@@ -48,45 +49,72 @@ def all_matches(html: Column, pattern: str) -> Column:
     return F.regexp_extract_all(html, F.lit(pattern), 1)
 
 
-def _to_own_end(parts: Column, tag: str) -> Column:
-    """The inner HTML of an element, given what follows its opening tag, split after each closing tag."""
-    step = F.struct(F.lit("").alias("text"), F.lit(1).alias("open"))
+@pandas_udf(StringType())
+def up_to_own_end(rest: pd.Series) -> pd.Series:
+    """What follows a table's opening tag, up to the closing tag of that table."""
+
+    def cut(text: str) -> str:
+        depth = 1
+        for tag in _TABLE_TAG.finditer(text):
+            depth += -1 if tag[1] else 1
+            if depth == 0:
+                return text[: tag.start()]
+        return text
+
+    return rest.map(lambda text: text if text is None else cut(text))
+
+
+@pandas_udf(ArrayType(StringType()))
+def nested_rows(table: pd.Series) -> pd.Series:
+    """Inner HTML of every row of a table and of the tables in it, in the order they start."""
+
+    def rows(text: str) -> list[str]:
+        found: list[list[int]] = []
+        current: list[int | None] = [None]  # the open row of each open table
+
+        def end(at: int) -> None:
+            if current[-1] is not None:
+                found[current[-1]][1] = at
+                current[-1] = None
+
+        for tag in _ROW_TAG.finditer(text):
+            if tag[2].lower() == "tr":
+                end(tag.start())
+                if not tag[1]:
+                    current[-1] = len(found)
+                    found.append([tag.end(), len(text)])
+            elif not tag[1]:
+                current.append(None)
+            elif len(current) > 1:
+                end(tag.start())
+                current.pop()
+        return [text[start:stop] for start, stop in found]
 
-    def add(held: Column, part: Column) -> Column:
-        still_open = held["open"] + F.regexp_count(part, F.lit(rf"(?i)<{tag}\b")) - 1
-        return F.when(held["open"] == 0, held).otherwise(
-            F.struct(F.concat(held["text"], part).alias("text"), still_open.alias("open"))
-        )
+    return table.map(lambda text: text if text is None else rows(text))
 
-    return F.regexp_replace(F.aggregate(parts, step, add)["text"], rf"(?i)</{tag}\s*>\z", "")
 
+_TABLE_TAG = re.compile(r"<(/?)table\b[^>]*>", re.IGNORECASE)
+_ROW_TAG = re.compile(r"<(/?)(tr|table)\b[^>]*>", re.IGNORECASE)
+HOLDS_TABLE = r"(?i)<table\b"
 
-def _after_closings(html: Column, tag: str) -> Column:
-    return F.split(html, rf"(?i)(?<=</{tag}\s{{0,9}}>)")
 
+def first_table(html: Column, cls: str, tables: Column | None = None) -> Column:
+    """Inner HTML of the first table whose class has the token `cls`, with any tables inside it.
 
-def first_table(html: Column, cls: str) -> Column:
-    """Inner HTML of the first table whose class has the token `cls`, with any tables inside it."""
+    `tables` is what `elements` finds for it, where that is at hand.
+    """
     opening = element_pattern("table", cls).removesuffix(r"(.*?)</table\s*>").removeprefix("(?is)")
-    rest = F.regexp_replace(html, rf"(?is)\A.*?{opening}", "")
-    return F.when(html.rlike(rf"(?is){opening}"), _to_own_end(_after_closings(rest, "table"), "table"))
+    short = first(elements(html, "table", cls) if tables is None else tables)
+    rest = F.when(short.rlike(HOLDS_TABLE), F.regexp_replace(html, rf"(?is)\A.*?{opening}", ""))
+    return F.coalesce(up_to_own_end(rest), short)
 
 
 def table_rows(table: Column) -> Column:
     """Inner HTML of every row in document order; a row around a nested table comes before the rows in it."""
-    pieces = F.split(table, r"(?i)(?=<tr\b)")
-
-    def inner(piece: Column, i: Column) -> Column:
-        own = F.regexp_replace(piece, r"(?i)\A<tr\b[^>]*>", "")
-        closed = F.regexp_extract(own, r"(?is)\A(.*?)</tr\s*>", 1)
-        around = F.regexp_replace(F.array_join(F.slice(pieces, i + 1, F.size(pieces)), ""), r"(?i)\A<tr\b[^>]*>", "")
-        return (
-            F.when(~piece.rlike(r"(?i)\A<tr\b"), F.lit(None))
-            .when(own.rlike(r"(?i)</tr\s*>"), closed)
-            .otherwise(_to_own_end(_after_closings(around, "tr"), "tr"))
-        )
-
-    return F.filter(F.transform(pieces, inner), lambda row: row.isNotNull())
+    pieces = F.filter(F.split(table, r"(?i)(?=<tr\b)"), lambda piece: piece.rlike(r"(?i)\A<tr\b"))
+    flat = F.transform(pieces, lambda piece: F.regexp_replace(F.get(F.split(piece, r"(?i)</tr\s*>", 2), 0), r"(?i)\A<tr\b[^>]*>", ""))
+    nested = table.rlike(HOLDS_TABLE)
+    return F.coalesce(nested_rows(F.when(nested, table)), F.when(~nested, flat))
 
 
 def first(array: Column) -> Column:

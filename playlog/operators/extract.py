@@ -57,20 +57,19 @@ def page_frame(pages: DataFrame, stations: DataFrame) -> DataFrame:
     The raw document is dropped as soon as the date list and the schedule
     tables are cut out of it, so later stages carry only small strings.
     """
-    framed = with_station_zone(pages, stations)
-    clean = strip_noise(F.col("html"))
-    cut = framed.select(
-        *PAGE_COLUMNS,
-        first(elements(clean, "ul", "playlist__schedule")).alias("_date_list"),
-        F.size(elements(clean, "table", "tablelist-schedule")).cast("int").alias("schedules"),
-        first_table(clean, "tablelist-schedule").alias("schedule"),
+    # Each step is used more than once in the next, so it stays a column of its own.
+    clean = with_station_zone(pages, stations).select(*PAGE_COLUMNS, strip_noise(F.col("html")).alias("_clean"))
+    found = clean.select(
+        "*",
+        first(elements(F.col("_clean"), "ul", "playlist__schedule")).alias("_date_list"),
+        elements(F.col("_clean"), "table", "tablelist-schedule").alias("_tables"),
     )
-    cut = cut.select(
+    cut = found.select(
         *PAGE_COLUMNS,
         F.col("_date_list").isNotNull().alias("_has_list"),
         first(all_matches(F.col("_date_list"), SPAN)).alias("_span"),
-        "schedules",
-        "schedule",
+        F.size("_tables").cast("int").alias("schedules"),
+        first_table(F.col("_clean"), "tablelist-schedule", F.col("_tables")).alias("schedule"),
     )
     framed = cut.withColumn(
         "header", F.when(F.col("_span").isNotNull(), element_text(F.col("_span")))

@@ -1,4 +1,5 @@
 import datetime as dt
+import time
 
 from pyspark.sql import functions as F
 
@@ -136,3 +137,34 @@ def test_rows_after_a_nested_table_are_kept(spark):
     df = spark.createDataFrame([(page,), ("<p>none</p>",)], "html string").select(first_table(F.col("html"), "tablelist-schedule").alias("t"))
     cells = df.select(F.transform(table_rows(F.col("t")), lambda r: drop_tags(r)).alias("rows")).collect()
     assert [r.rows for r in cells] == [["1a", "x", "x", "2b"], None]
+
+
+def rows_of(spark, *tables):
+    found = spark.createDataFrame([(t,) for t in tables], "t string").select(table_rows(F.col("t")).alias("rows"))
+    return [r.rows for r in found.collect()]
+
+
+def test_rows_without_closing_tags_end_at_the_next_row(spark):
+    table = "<tr><td>1<tr class='x'><td>2</td></TR >between<tr><td>3"
+    nested = "<tr><td>1<tr><td>2<table><tr><td>a<tr><td>b</table>c<tr>3</tr>"
+    assert rows_of(spark, table, "", "<p>", None, nested) == [
+        ["<td>1", "<td>2</td>", "<td>3"], [], [], None,
+        ["<td>1", "<td>2<table><tr><td>a<tr><td>b</table>c", "<td>a", "<td>b", "3"],
+    ]
+
+
+def test_a_row_never_takes_cells_of_the_next(spark):
+    clock, track = '<td class="tablelist-schedule__time">{}</td>', '<td class="track_history_item">{}</td>'
+    body = page(["<tr>" + clock.format("10:00"), "<tr>" + clock.format("10:01") + track.format("A - B")])
+    ex = extracted(spark, _pages(spark, [body]))
+    assert [(r.row_pos, r.band_name) for r in extract.plays_of(ex).collect()] == [(1, "A")]
+    assert [(r.row_pos, r.reason) for r in extract.rejects_of(ex).collect()] == [(0, "missing_cell")]
+
+
+def test_parsing_time_grows_with_the_rows_alone(spark):
+    row = '<tr><td class="tablelist-schedule__time">10:00</td><td class="track_history_item">A - B</td>'
+    rows_of(spark, row)
+    for table in (row * 5000, row * 5000 + "<table></table>"):
+        start = time.monotonic()
+        assert [len(rows) for rows in rows_of(spark, table)] == [5000]
+        assert time.monotonic() - start < 5
