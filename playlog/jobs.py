@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlog.operators import audit, extract, load
-from playlog.plans import approx, feed, graphs, listeners, loading, models, pages, reports, similar
+from playlog.plans import approx, compare, feed, graphs, history, listeners, loading, models, pages, reports, similar, withdrawal
 from playlog.sources import pages as page_source
 from playlog.session import prepare, scratch_path
 from playlog.sources.store import create_store as create_store_tables
-from playlog.sources.store import empty_store, existing_tables, read_flat_store
+from playlog.sources.store import empty_store, existing_tables, open_store, read_flat_store
 from playlog.sources.tables import read_table
 
 
@@ -144,6 +144,29 @@ def replay_and_late(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loading.replay_and_late(spark, f"{path}/store", labelled, store)
 
 
+def withdraw_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loads the feed in four batches and takes the second back out; returns the minutes then held."""
+    store, path = _store(spark, tables_dir), scratch_path(spark, "withdraw")
+    withdrawal.in_batches(_plays(spark, tables_dir)).write.partitionBy("batch").parquet(f"{path}/batches")
+    return withdrawal.load_and_withdraw(spark, f"{path}/store", spark.read.parquet(f"{path}/batches"), store, withdrawn=2)
+
+
+def publish_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publishes the play history, loads the feed and brings the changed station months up to date."""
+    base, path = _store(spark, tables_dir), scratch_path(spark, "history")
+    history.publish_history(open_store(spark, f"{path}/store", True, base), f"{path}/history")
+    loading.append_plays(spark, f"{path}/store", _plays(spark, tables_dir), base=base)
+    history.publish_history(open_store(spark, f"{path}/store", True, base), f"{path}/history", after=0)
+    return history.history_months(history.read_history(spark, f"{path}/history"), after=0)
+
+
+def report_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loads the feed and returns what that changed in the printed report."""
+    base, path = _store(spark, tables_dir), scratch_path(spark, "store")
+    loading.append_plays(spark, path, _plays(spark, tables_dir), base=base)
+    return compare.report_changes(base, open_store(spark, path, True, base), 0)
+
+
 # Store checks ----------------------------------------------------------------
 
 def store_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -260,6 +283,28 @@ def backfill_without_live(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _load_extracted(spark, _extracted(spark, tables_dir), empty_store(spark), drop_live=True)
 
 
+def load_page_files(spark: SparkSession, folder: str, listing: DataFrame, stations: DataFrame) -> DataFrame:
+    """Loads pages saved as HTML files into a new store and reports what each expected file gave."""
+    prepare(spark)
+    found = page_source.read_page_files(spark, folder, listing).where("html is not null")
+    extracted = extract.materialize(extract.extract_pages(found, stations), scratch_path(spark, "extracted"))
+    plays, rejects = extract.plays_of(extracted), extract.rejects_of(extracted)
+    result = loading.append_plays(spark, scratch_path(spark, "store"), plays, base=empty_store(spark), extra={"rejects": rejects})
+    return pages.page_outcomes(listing, extracted, result.claimed)
+
+
+def weekly_discovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The weekly run, then for every listener the newly aired songs they do not know."""
+    return listeners.weekly_discovery(
+        listeners.newly_aired(weekly_page_load(spark, tables_dir), _store(spark, tables_dir)), _heard(spark, tables_dir)
+    )
+
+
+def source_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    page_plays = extract.plays_of(_extracted(spark, tables_dir))
+    return compare.source_agreement(page_plays, _plays(spark, tables_dir), _stations(spark, tables_dir))
+
+
 def page_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
     return page_source.page_coverage(read_table(spark, tables_dir, "stations"), _pages(spark, tables_dir))
@@ -319,6 +364,10 @@ def station_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.station_sessions(_plays(spark, tables_dir))
 
 
+def station_lead(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return compare.station_lead(_plays(spark, tables_dir))
+
+
 def new_songs_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = _store(spark, tables_dir)
     catalogue = reports.artist_songs(store).select("band_name", "song_name")
@@ -439,6 +488,13 @@ def stream_first_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
     return live.stream_first_plays(spark, _stream(spark, tables_dir, "plays"), out, checkpoint)
 
 
+def stream_artist_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from playlog.streaming import live
+
+    out, checkpoint = _stream_dirs(spark, "stream-alerts")
+    return live.stream_artist_alerts(spark, _stream(spark, tables_dir, "plays"), _heard(spark, tables_dir), out, checkpoint)
+
+
 def stream_dedup_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
     from playlog.streaming import live
 

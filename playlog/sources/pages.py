@@ -28,23 +28,16 @@ def scan_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def read_page_files(spark: SparkSession, path: str, station: str, fetched_at: dt.datetime) -> DataFrame:
-    """Saved HTML files under `path`, each read whole as one page.
+def read_page_files(spark: SparkSession, folder: str, listing: DataFrame) -> DataFrame:
+    """Pages saved as single HTML files under `folder`, each read whole.
 
-    The file path becomes the page address, so a file named after the page's
-    address (ending in its day offset) keeps that offset.
+    `listing` names the files that are expected: `file`, the full path as Spark
+    reports it, and the columns of a page but for `html`. A file that is missing
+    has null `html`; files that are not listed are left out.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("value").alias("html"), F.col("_metadata.file_path").alias("url")
-    )
-    return files.select(
-        F.xxhash64("url").alias("page_id"),
-        F.lit(station).alias("station"),
-        "url",
-        url_offset(F.col("url")).alias("day_offset"),
-        F.lit(fetched_at).cast("timestamp").alias("fetched_at"),
-        "html",
-    ).select(*schemas.PLAYLIST_PAGES.fieldNames())
+    files = spark.read.option("recursiveFileLookup", "true").text(folder, wholetext=True)
+    found = files.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("html"))
+    return listing.join(found, "file", "left").select(*schemas.PLAYLIST_PAGES.fieldNames())
 
 
 def lookback_pages(pages: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, days: int = DEFAULT_DAYS) -> DataFrame:

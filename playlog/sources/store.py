@@ -11,7 +11,8 @@ folders is overwritten as a whole, the link table is written after the
 three tables it refers to, and the batch is committed last. Readers see only
 committed batches, so a batch that failed part way is simply redone: its
 folders are overwritten with the same rows and nothing is lost or repeated.
-This assumes one writer per store.
+A batch may withdraw earlier ones: from the moment it is committed, readers
+leave their rows out. This assumes one writer per store.
 """
 
 from __future__ import annotations
@@ -21,12 +22,14 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from playlog import schemas
 from playlog.sources.tables import empty_table, read_table, table_path
 
-COMMITS = StructType([StructField("batch_id", LongType(), True), StructField("rows", LongType(), True)])
+COMMITS = StructType(
+    [StructField("batch_id", LongType(), True), StructField("rows", LongType(), True), StructField("withdraws", ArrayType(LongType()), True)]
+)
 
 
 @dataclass
@@ -82,6 +85,14 @@ def last_committed_batch(spark: SparkSession, store_dir: str) -> int:
     return int(value) if value is not None else 0
 
 
+def withdrawals(spark: SparkSession, store_dir: str) -> dict[int, list[int]]:
+    """The batches that each withdrawing batch has withdrawn."""
+    commits = _read_partitioned(spark, f"{store_dir}/_commits", COMMITS)
+    if commits is None:
+        return {}
+    return {r["batch_id"]: r["withdraws"] for r in commits.where("withdraws is not null").select("batch_id", "withdraws").collect()}
+
+
 def existing_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     """Those of the four tables that a folder holds as `<name>.parquet`."""
     found = {name: _read_if_there(spark, table_path(tables_dir, name), schemas.TABLES[name]) for name in schemas.STORE_TABLES}
@@ -119,6 +130,7 @@ def open_store(
     as batch 0 underneath the folder's own batches.
     """
     last = last_committed_batch(spark, store_dir)
+    withdrawn = [batch for batches in withdrawals(spark, store_dir).values() for batch in batches]
     frames = []
     for name in schemas.STORE_TABLES:
         schema = schemas.TABLES[name]
@@ -126,7 +138,7 @@ def open_store(
         columns = schema.fieldNames() + (["batch_id"] if keep_batch else [])
         if df is None:
             df = empty_table(spark, name).withColumn("batch_id", F.lit(None).cast("long"))
-        df = df.where(F.col("batch_id") <= last)
+        df = df.where((F.col("batch_id") <= last) & ~F.col("batch_id").isin(withdrawn))
         if base is not None:
             df = getattr(base, name).withColumn("batch_id", F.lit(0).cast("long")).unionByName(df)
         frames.append(df.select(*columns))
@@ -150,10 +162,15 @@ def read_committed(spark: SparkSession, root: str, name: str, schema: StructType
     return df.where(F.col("batch_id") <= last)
 
 
-def write_batch(spark: SparkSession, root: str, batch_id: int, tables: dict[str, DataFrame]) -> None:
-    """Overwrite each table's folder for `batch_id`, in the given order, then commit the batch."""
+def write_batch(
+    spark: SparkSession, root: str, batch_id: int, tables: dict[str, DataFrame], withdraws: list[int] | None = None
+) -> None:
+    """Overwrite each table's folder for `batch_id`, in the given order, then commit the batch.
+
+    With the commit, the batches in `withdraws` stop counting.
+    """
     for name, df in tables.items():
         df.write.mode("overwrite").parquet(f"{root}/{name}/batch_id={batch_id}")
-    spark.createDataFrame([(batch_id, None)], COMMITS).drop("batch_id").write.mode(
+    spark.createDataFrame([(batch_id, None, withdraws)], COMMITS).drop("batch_id").write.mode(
         "overwrite"
     ).parquet(f"{root}/_commits/batch_id={batch_id}")
