@@ -17,6 +17,7 @@ from playlog.llm.texts import Shared, column_type, map_texts
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 NO_PAIR = 1 << 62
+CACHE_BYTES = 80_000_000
 FAN_OUT = 16  # children of a tree node; most words fit into one
 
 
@@ -36,7 +37,7 @@ class Ranks:
         self.build(self.data)
         split = regex.compile(SPLIT)
         return PieceEncoder(
-            lambda texts: [np.array([i for w in split.findall(t) for i in self.merge(w.encode())], "<u4").tobytes() for t in texts]
+            lambda texts: [np.array([i for w in split.findall(t) for i in self.merge(w.encode())], "<u4").tobytes() for t in texts], limit=CACHE_BYTES
         )
 
     def build(self, data: bytes) -> None:

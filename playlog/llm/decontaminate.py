@@ -15,6 +15,7 @@ from playlog.llm.texts import Shared, column_type, named_texts, slices, stored
 Q = 12
 EDIT_SHARE = 0.06
 BLOCK_CHARS = 4_000_000
+HITS = 1_000_000
 BATCH_CHARS = 1_000_000
 CELLS = 1 << 22
 
@@ -90,28 +91,39 @@ class PassageIndex:
         self.cells[self.gram >> np.uint64(42)] = True
 
     def regions(self, codes: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-        """(item, start, end, edits) of every region of `codes` within an item's budget."""
+        """(item, start, end, edits) of every region of `codes` within an item's budget.
+
+        Of places of one item that overlap, the first is its region.
+        """
         gram = grams(codes)
         place = np.flatnonzero(self.cells[gram >> np.uint64(42)])
         low, high = (np.searchsorted(self.gram, gram[place], side) for side in ("left", "right"))
         times = high - low
-        hit = np.repeat(low, times) + np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
         shift = 3 * self.longest  # keeps diagonals above zero
-        item, diagonal = self.item[hit], np.repeat(place, times) - self.at[hit] + shift
-        # Bands are two widths wide and overlap by one, so each region lies wholly in one of them.
-        width = self.budget[item] + 1
         most = len(codes) + shift + 2
-        band = item * most + diagonal // width
-        bands, counts = np.unique(np.r_[band, band - 1], return_counts=True)
+        bands, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        # A text or item that repeats itself has far more hits than letters, so they are counted a part at a time.
+        cuts = np.unique(np.searchsorted(np.cumsum(times), np.arange(HITS, times.sum() + HITS, HITS), "right"))
+        for part in map(slice, [0, *cuts], [*cuts, len(times)]):
+            n = times[part]
+            hit = np.repeat(low[part], n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+            item, diagonal = self.item[hit], np.repeat(place[part], n) - self.at[hit] + shift
+            # Bands are two widths wide and overlap by one, so each region lies wholly in one of them.
+            band = item * most + diagonal // (self.budget[item] + 1)
+            found, n = np.unique(np.r_[band, band - 1], return_counts=True)
+            bands, at = np.unique(np.r_[bands, found], return_inverse=True)
+            counts = np.bincount(at, weights=np.r_[counts, n]).astype(np.int64)
         full = counts >= self.needed[bands // most]
         last: dict[int, int] = {}
         for band_id in bands[full].tolist():
             number, band_at = divmod(band_id, most)
             budget = int(self.budget[number])
             start = (band_at + 1) * (budget + 1) - shift
+            if start + 2 * budget + 1 < last.get(number, 0):
+                continue  # inside the region found before
             edits, end = banded_distance(self.texts[number], codes, start, budget + 1)
-            if edits <= budget and end > last.get(number, -1):
-                last[number] = end + budget
+            if edits <= budget and end - len(self.texts[number]) + budget >= last.get(number, 0):
+                last[number] = end
                 yield number, max(0, end - len(self.texts[number])), end, edits
 
 

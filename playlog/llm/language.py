@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,7 +14,6 @@ from playlog.llm.texts import Shared, column_type, map_texts, slices
 
 BUCKETS = 1 << 16
 BATCH_CHARS = 500_000
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def trigram_rows(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -43,7 +41,7 @@ class LanguageModel:
     def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
         """The most probable language of each text and its probability; 'und' and 0 for texts without a letter."""
         labels, scores = ["und"] * len(texts), np.zeros(len(texts))
-        rows = [i for i, t in enumerate(texts) if _LETTER.search(t)] if self.languages else []
+        rows = [i for i, t in enumerate(texts) if any(map(str.isalpha, t))] if self.languages else []
         if rows:
             buckets, begins = trigram_rows([texts[i] for i in rows])
             sums = np.stack([np.add.reduceat(w[buckets], begins) for w in self.weights.T], axis=1) + self.priors

@@ -13,41 +13,52 @@ from collections.abc import Callable
 
 _LOOSE_SPACE = re.compile(r" (?:\s|$)")
 _WORD_SPACE = re.compile(r" (?=\S)")
+ENTRY_BYTES = 200  # what an entry takes besides its characters and ids
+LIMIT = 120_000_000
+
+
+class Remembered:
+    """The ids of pieces that follow `before`, in about `limit` bytes.
+
+    When half of them are in use, pieces that no text has held since the last
+    time this happened are dropped.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], before: str, limit: int):
+        self.encode, self.before, self.limit = encode, before, limit
+        self.ids: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.size = 0
+
+    def learn(self, pieces: set[str]) -> None:
+        if self.size > self.limit // 2:
+            self.older, self.ids, self.size = self.ids, {}, 0
+        missing = [p for p in pieces if p not in self.ids]
+        found = {p: self.older[p] for p in missing if p in self.older}
+        new = [p for p in missing if p not in found]
+        found.update(zip(new, self.encode([self.before + p for p in new]), strict=True))
+        self.ids.update(found)
+        self.size += sum(len(p) + len(ids) + ENTRY_BYTES for p, ids in found.items())
 
 
 class PieceEncoder:
     """`encode` turns new strings into little-endian unsigned 32-bit ids.
 
     Texts holding one of `whole` (special strings, which end a match early) are
-    never cut. The cache is emptied when it holds `limit` characters and
-    entries, counting 100 for an entry.
+    never cut.
     """
 
-    def __init__(
-        self, encode: Callable[[list[str]], list[bytes]], whole: tuple[str, ...] = (), limit: int = 80_000_000
-    ):
-        self.encode, self.whole, self.limit = encode, whole, limit
-        self.head: dict[str, bytes] = {}
-        self.tail: dict[str, bytes] = {}
-        self.held = 0
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], whole: tuple[str, ...] = (), limit: int = LIMIT):
+        self.whole, self.first, self.later = whole, Remembered(encode, "", limit // 8), Remembered(encode, " ", limit)
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        if self.held > self.limit:
-            self.head.clear()
-            self.tail.clear()
-            self.held = 0
         cut = [self.cut(text) for text in texts]
-        self.learn({p[0] for p in cut}, self.head, "")
-        self.learn({piece for p in cut for piece in p[1:]}, self.tail, " ")
-        ids = self.tail.__getitem__
-        return [self.head[p[0]] + b"".join(map(ids, p[1:])) for p in cut]
+        self.first.learn({p[0] for p in cut})
+        self.later.learn({piece for p in cut for piece in p[1:]})
+        first, later = self.first.ids, self.later.ids.__getitem__
+        return [first[p[0]] + b"".join(map(later, p[1:])) for p in cut]
 
     def cut(self, text: str) -> list[str]:
         if any(w in text for w in self.whole):
             return [text]
         return _WORD_SPACE.split(text) if _LOOSE_SPACE.search(text) else text.split(" ")
-
-    def learn(self, pieces: set[str], known: dict[str, bytes], before: str) -> None:
-        new = [p for p in pieces if p not in known]
-        known.update(zip(new, self.encode([before + p for p in new]), strict=True))
-        self.held += sum(map(len, new)) + 100 * len(new)

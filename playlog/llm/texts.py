@@ -6,7 +6,9 @@ import string
 from collections.abc import Callable, Iterator
 from weakref import WeakKeyDictionary
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,21 +95,29 @@ def map_texts(
     """One output row per row: the `keep` columns, then what `work` makes of the texts.
 
     `schema` lists all output columns. `work` gets a few texts at a time (null
-    as ''), at most `batch_chars` characters unless a single text is longer, so
+    as ''), at most `batch_chars` bytes unless a single text is longer, so
     a task's memory does not depend on the size of its partition.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [t or "" for t in batch.column(len(keep)).to_pylist()]
-            for start, stop in slices(texts, batch_chars):
-                made = work(texts[start:stop])
+            for start, stop, texts in text_slices(batch.column(len(keep)), batch_chars):
+                made = work(texts)
                 kept = {k: batch.column(i).slice(start, stop - start) for i, k in enumerate(keep)}
                 yield pa.RecordBatch.from_pydict(kept | made)
 
     return df.select(*keep, F.col(text_col).alias("_text")).mapInArrow(run, schema)
 
 
+def text_slices(column: pa.Array, batch_chars: int) -> Iterator[tuple[int, int, list[str]]]:
+    """(start, stop, texts) of a few texts at a time, null as ''; only those are Python strings."""
+    start, sizes = 0, pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False)
+    while start < len(column):
+        stop = max(start + 1, start + int(np.searchsorted(np.cumsum(sizes[start : start + batch_chars]), batch_chars, "right")))
+        yield start, stop, [t or "" for t in column.slice(start, stop - start).to_pylist()]
+        start = stop
+
+
 def slices(texts: list[str], batch_chars: int) -> Iterator[tuple[int, int]]:
     """Consecutive (start, stop) ranges of at most `batch_chars` characters, or one text."""
     start = size = 0

@@ -11,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlog.llm.texts import Shared, column_type, slices
+from playlog.llm.texts import Shared, column_type, text_slices
 from playlog.llm.tokens import LibraryTokenizer
 
 BLOCK_IDS = 1 << 20
@@ -101,9 +101,9 @@ def write_tokens(
                 [("shard", pa.int32()), ("before", pa.int64()), ("n_ids", pa.int64()), ("docs", pa.list_(batch.schema.field(0).type)),
                  ("ids", pa.binary()), ("width", pa.int32()), ("lower", pa.binary()), ("upper", pa.binary())]
             )
-            names, texts = batch.column(0).to_pylist(), [t or "" for t in batch.column(1).to_pylist()]
-            for start, stop in slices(texts, block_ids):
-                for name, data in zip(names[start:stop], shared.value.encoder(texts[start:stop]), strict=True):
+            names = batch.column(0).to_pylist()
+            for start, stop, texts in text_slices(batch.column(1), block_ids):
+                for name, data in zip(names[start:stop], shared.value.encoder(texts), strict=True):
                     keys.append(name)
                     parts.append(data + closing)
                     held += len(data) // 4 + 1

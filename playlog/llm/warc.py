@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import base64
+import datetime as dt
 import hashlib
 import struct
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 import zstandard
@@ -19,6 +22,8 @@ ARCHIVE_BYTES = 16_000_000
 SAMPLE_PAGES = 400  # pages the dictionary is trained on, each up to SAMPLE_CHARS characters
 SAMPLE_CHARS = 20_000
 DICTIONARY_BYTES = 64_000
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+REQUIRED = ("warc-type", "warc-record-id", "warc-date", "content-length")
 LEAST_REVISIT = 100  # payloads below this many bytes are always stored in full
 
 
@@ -45,7 +50,7 @@ def revisits(pages: DataFrame, id_col: str, html_col: str) -> DataFrame:
     return found.where(F.col("refers_to") != F.col(id_col)).select(id_col, "refers_to").dropDuplicates([id_col])
 
 
-def record(page, url: str | None, payload: bytes, refers_to) -> bytes:
+def record(page, url: str | None, payload: bytes, refers_to, date: str) -> bytes:
     """One WARC record. A revisit keeps the HTTP header, which states the payload's length, and no payload."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if refers_to is not None else http + payload
@@ -54,13 +59,14 @@ def record(page, url: str | None, payload: bytes, refers_to) -> bytes:
         "WARC/1.1",
         f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
         f"WARC-Record-ID: <urn:page:{'' if page is None else page}>",
+        f"WARC-Date: {date}",
         f"WARC-Target-URI: {target}",
         f"WARC-Payload-Digest: sha256:{hashlib.sha256(payload).hexdigest()}",
         "Content-Type: application/http; msgtype=response",
         f"Content-Length: {len(block)}",
     ]
     if refers_to is not None:
-        fields[3:3] = [f"WARC-Refers-To: <urn:page:{refers_to}>"]
+        fields[3:3] = [f"WARC-Refers-To: <urn:page:{refers_to}>", f"WARC-Profile: {SAME_PAYLOAD}"]
     return "\r\n".join(fields).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
@@ -74,7 +80,7 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     the others revisit it. Null payloads and addresses count as empty. Pages
     should have different ids: of rows that repeat an id, all are written alike.
     """
-    dictionary = train_dictionary(pages, id_col, html_col)
+    dictionary, date = train_dictionary(pages, id_col, html_col), dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     linked = pages.select(id_col, url_col, html_col).join(revisits(pages, id_col, html_col), id_col, "left")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,7 +92,7 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
         for batch in batches:
             for row in zip(*(column.to_pylist() for column in batch.columns), strict=True):
                 page, url, html, refers_to = row
-                frames.append(writer.compress(record(page, url, (html or "").encode(), refers_to)))
+                frames.append(writer.compress(record(page, url, (html or "").encode(), refers_to, date)))
                 size += len(frames[-1])
                 if size >= ARCHIVE_BYTES:
                     yield pa.RecordBatch.from_pydict({"content": pa.array([b"".join(frames)], pa.binary())})
@@ -129,51 +135,96 @@ def frames_of(archive: bytes) -> Iterator[bytes]:
         yield b"".join(parts)
 
 
-def parse_record(data: bytes) -> tuple[dict[str, str], int, bytes]:
-    """(WARC fields in lower case, full payload length, payload) of one record; ValueError if it is not sound."""
+def header_fields(head: bytes) -> dict[str, str]:
+    """Field names in lower case and their values; the first line is left out."""
+    lines = head.decode("utf-8", "replace").split("\r\n")[1:]
+    return {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
+
+
+def unchunked(body: bytes) -> bytes:
+    """The content of a body sent in chunks, each after a line with its length."""
+    parts, at = [], 0
+    while True:
+        line, found, _ = body[at : at + 1000].partition(b"\r\n")
+        size = int(line.split(b";")[0], 16)
+        at += len(line) + 2
+        if not found or at + size > len(body):
+            raise ValueError("payload ends inside a chunk")
+        if size == 0:
+            return b"".join(parts)
+        parts.append(body[at : at + size])
+        at += size + 2
+
+
+def digests(payload: bytes) -> set[str]:
+    """The ways in which archives write the digest of a payload."""
+    return {"sha256:" + hashlib.sha256(payload).hexdigest(), "sha1:" + base64.b32encode(hashlib.sha1(payload).digest()).decode()}
+
+
+def parse_record(data: bytes) -> tuple[dict[str, str], int | None, bytes]:
+    """(WARC fields in lower case, length of the full payload, payload) of one record.
+
+    Only responses have a payload. The length is null if a revisit does not
+    state it. ValueError if the record lacks a required field, is not of its
+    stated length or does not match its digest.
+    """
     head, found, rest = data.partition(b"\r\n\r\n")
-    version, *lines = head.decode().split("\r\n")
-    if not found or not version.startswith("WARC/"):
+    if not found or not head.startswith(b"WARC/"):
         raise ValueError("no WARC header")
-    fields = {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
+    fields = header_fields(head)
+    if missing := [name for name in REQUIRED if name not in fields]:
+        raise ValueError(f"record lacks {missing}")
     length = int(fields["content-length"])
     if rest[length:] != b"\r\n\r\n":
         raise ValueError(f"record is not of its stated length {length}")
-    http, _, payload = rest[:length].partition(b"\r\n\r\n")
-    stated = next(int(v) for n, _, v in (line.partition(b":") for line in http.split(b"\r\n")) if n.lower() == b"content-length")
-    if fields["warc-type"] == "response":
-        if len(payload) != stated:
+    if fields["warc-type"] not in ("response", "revisit"):
+        return fields, None, b""
+    http, _, body = rest[:length].partition(b"\r\n\r\n")
+    answer = header_fields(http)
+    stated = int(answer["content-length"]) if answer.get("content-length", "").isdigit() else None
+    if fields["warc-type"] == "revisit":
+        if body:
+            raise ValueError("a revisit holds a payload")
+        return fields, stated, b""
+    chunked = "chunked" in answer.get("transfer-encoding", "").lower()
+    payload = unchunked(body) if chunked else body
+    if "warc-truncated" not in fields:
+        if stated is not None and not chunked and len(payload) != stated:
             raise ValueError(f"payload is not of its stated length {stated}")
-        if fields["warc-payload-digest"] != f"sha256:{hashlib.sha256(payload).hexdigest()}":
+        digest = fields.get("warc-payload-digest", "")
+        if digest.startswith(("sha1:", "sha256:")) and digest not in digests(payload) | digests(body):
             raise ValueError("payload does not match its digest")
-    elif payload:
-        raise ValueError("a revisit holds a payload")
-    return fields, stated, payload
+    return fields, len(payload), payload
 
 
 def read_archives(archives: DataFrame, content_col: str = "content", id_type: str = "bigint", with_payload: bool = False) -> DataFrame:
-    """(page_id, payload_bytes, payload_digest, record_type, refers_to) of every record.
+    """(page_id, url, payload_bytes, payload_digest, record_type, refers_to) of every response and revisit.
 
     `archives` has one archive per row: the table that `write_archives` wrote, or
-    .warc.zst files read with the binaryFile source. A damaged archive fails.
+    .warc.zst files read with the binaryFile source. Archives made elsewhere name
+    their records by other identifiers: read those with `id_type` "string".
+    Records of other types, such as requests, are checked and passed over;
+    payloads sent in chunks are put together. `payload_digest` is the SHA-256 of
+    a response's payload; a revisit has the digest it states. A damaged archive
+    fails.
     """
 
-    def number(uri: str | None) -> str | None:
-        return uri.removeprefix("<urn:page:").removesuffix(">") or None if uri else None
+    def name(uri: str | None) -> str | None:
+        return uri.strip("<>").removeprefix("urn:page:") or None if uri else None
+
+    def rows_of(archive: bytes) -> Iterator[tuple]:
+        for fields, size, payload in map(parse_record, frames_of(archive)):
+            kind = fields["warc-type"]
+            if kind in ("response", "revisit"):
+                digest = hashlib.sha256(payload).hexdigest() if kind == "response" else fields.get("warc-payload-digest", "").removeprefix("sha256:") or None
+                about = name(fields["warc-record-id"]), fields.get("warc-target-uri"), size, digest, kind, name(fields.get("warc-refers-to"))
+                yield (*about, *[payload] * with_payload)
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for archive in batch.column(0):
-                rows = []
-                for fields, size, payload in map(parse_record, frames_of(archive.as_py())):
-                    rows.append((
-                        number(fields["warc-record-id"]), fields["warc-target-uri"], size, fields["warc-payload-digest"].removeprefix("sha256:"),
-                        fields["warc-type"], number(fields.get("warc-refers-to")), *[payload] * with_payload,
-                    ))
-                    if len(rows) == 1000:
-                        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names)
-                        rows = []
-                if rows:
+                found = rows_of(archive.as_py())
+                while rows := list(islice(found, 1000)):
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names)
 
     names = ["page_id", "url", "payload_bytes", "payload_digest", "record_type", "refers_to", *["payload"] * with_payload]

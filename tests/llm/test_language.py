@@ -15,7 +15,7 @@ def test_odd_texts_and_labels(spark):
     labelled = [("the cat and the dog", "en"), ("der Hund und die Katze", "de"), (None, "en"), ("no label", None), ("", "fr")] * 3
     model = train(spark.createDataFrame(labelled, "text string, lang string"))
     assert model.languages == ["de", "en", "fr"]
-    rows = [*enumerate(ODD_TEXTS + ["the dog", "die katze und", "12 34 !!"]), (None, "the dog"), (2, "the dog")]
+    rows = [*enumerate(ODD_TEXTS + ["the dog", "die katze und", "12 34 !!", "½ ² ① Ⅳ"]), (None, "the dog"), (2, "the dog")]
     found = identify(frame(spark, rows), model).collect()
     assert len(found) == len(rows)
     want = {i: "und" for i, t in rows if not any(c.isalpha() for c in t or "")}

@@ -90,3 +90,11 @@ def test_benchmark_passages_match_a_full_alignment(spark):
     assert benchmark_passages(frame(spark, rows), benchmark.limit(0)).count() == 0
     assert benchmark_passages(frame(spark, []), benchmark).count() == 0
     assert drop_contaminated(frame(spark, rows), benchmark.limit(0)).count() == len({(i, t) for i, t in rows}) + 1
+
+
+def test_long_runs_of_one_letter_give_one_match_per_place(spark):
+    rows = [(1, "0" * 100_000), (2, "0" * 299 + " end"), (3, "0" * 200)]
+    found = benchmark_passages(frame(spark, rows), spark.createDataFrame([(7, "0" * 300)], "item_id long, text string")).collect()
+    places = sorted((r["first_byte"], r["last_byte"]) for r in found if r["doc_id"] == 1)
+    assert 300 < len(places) <= 100_000 // 280 and sum(r["doc_id"] == 2 for r in found) == 1 and not any(r["doc_id"] == 3 for r in found)
+    assert all(b - a < 40 for (_, a), (b, _) in zip(places, places[1:]))

@@ -1,6 +1,8 @@
+import base64
 import hashlib
 
 import pytest
+import zstandard
 
 from playlog.llm.warc import LEAST_REVISIT, archive_round_trip, frames_of, parse_record, read_archives, write_archives
 
@@ -53,3 +55,27 @@ def test_damaged_archives_fail(spark, tmp_path):
     for damaged in (records[0][:-5], records[0].replace(b"some page", b"other page", 1), records[0].replace(b"some", b"none", 1)):
         with pytest.raises(ValueError):
             parse_record(damaged)
+
+
+def test_archives_made_elsewhere_give_every_page(spark):
+    """Made-up records as crawlers write them: with other types between the pages and bodies sent in chunks."""
+
+    def made(kind, block, *more):
+        head = ["WARC/1.0", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:uuid:{kind}-{len(block)}>", "WARC-Date: 2024-01-01T00:00:00Z", *more]
+        return "\r\n".join([*head, f"Content-Length: {len(block)}"]).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+    plain, chunked = b"HTTP/1.1 200 OK\r\n\r\nno length", b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n5\r\nhello\r\n7;x=y\r\n chunks\r\n0\r\n\r\n"
+    digest = "sha1:" + base64.b32encode(hashlib.sha1(b"hello chunks").digest()).decode()
+    records = [
+        made("warcinfo", b"software: made up"), made("request", b"GET / HTTP/1.1\r\n\r\n"), made("response", plain, "WARC-Target-URI: http://a.example/"),
+        made("response", chunked, f"WARC-Payload-Digest: {digest}"), made("metadata", b""), made("revisit", b"", f"WARC-Payload-Digest: {digest}"),
+    ]
+    archive = b"".join(map(zstandard.ZstdCompressor().compress, records))
+    found = read_archives(spark.createDataFrame([(bytearray(archive),)], "content binary"), id_type="string", with_payload=True).collect()
+    assert [(r["record_type"], r["payload_bytes"], bytes(r["payload"])) for r in found] == [
+        ("response", 9, b"no length"), ("response", 12, b"hello chunks"), ("revisit", None, b""),
+    ]
+    assert found[0]["url"] == "http://a.example/" and found[1]["payload_digest"] == hashlib.sha256(b"hello chunks").hexdigest()
+    for damaged in (records[3].replace(b"hello", b"jello"), records[2].replace(b"WARC-Date", b"X-Date"), records[3].replace(b"7;x", b"f;x")):
+        with pytest.raises(ValueError):
+            parse_record(damaged)
