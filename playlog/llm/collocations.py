@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playlog.llm.packs import BREAK, packed
+from playlog.llm.packs import BREAK, from_planes, packed
 from playlog.llm.quotients import Counts, GramKeys, QuotientFilter
 from playlog.llm.texts import stored
 from playlog.operators.ids import dense_ids
@@ -52,7 +52,7 @@ def gram_counts(packs: DataFrame, words: DataFrame, vocabulary: DataFrame, most_
                 known = batch.column("known")[i].values
                 ids = np.zeros(batch.column("words")[i].as_py(), np.int64)
                 ids[known.field("at").to_numpy()] = known.field("id").to_numpy()
-                text = ids[np.frombuffer(batch.column("ids")[i].as_buffer(), "<u4")]
+                text = ids[from_planes(batch.column("ids")[i].as_buffer(), "<u4")]
                 for size, k in keys.items():
                     columns = [text[j : len(text) - size + 1 + j] for j in range(size)]
                     whole = np.logical_and.reduce([c > 0 for c in columns])

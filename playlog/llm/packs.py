@@ -21,6 +21,16 @@ PACK_WORDS = 2_000_000
 BREAK = b"\xff"  # a byte that no text holds
 
 
+def planes(values: np.ndarray) -> bytes:
+    """Unsigned numbers, first the lowest byte of all of them, then the next: high bytes that are 0 compress away."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def from_planes(data: bytes | pa.Buffer, dtype: str) -> np.ndarray:
+    size = np.dtype(dtype).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(dtype).ravel()
+
+
 class Numbers(dict):
     """Numbers new keys from 0 in order of appearance."""
 
@@ -43,7 +53,7 @@ class Pack:
         ids = np.concatenate(self.parts)
         words = ["", *(w.decode() for w in list(self.numbers)[1:])]
         counts = np.bincount(ids, minlength=len(words))
-        return pack, group, self.docs, words, counts, len(ids), ids.astype("<u4").tobytes()
+        return pack, group, self.docs, words, counts, len(ids), planes(ids.astype("<u4"))
 
 
 def packed(
@@ -54,7 +64,7 @@ def packed(
     `split` cuts a text, in UTF-8 with A-Z lower-cased and null as empty, into
     words, with BREAK as a word wherever it wants one. Word 0 of each pack is
     the break, written as ''. `ids` holds the `n` word numbers of all its
-    documents in order, as little-endian unsigned 32-bit integers. A task holds
+    documents in order: read them by `from_planes` as "<u4". A task holds
     about `pack_words` words, or one text, at a time.
     """
     fields: pa.Schema | None = None

@@ -22,11 +22,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlog.llm.packs import BREAK, packed
+from playlog.llm.packs import BREAK, from_planes, packed, planes
 from playlog.llm.texts import Shared, column_type, stored
 
 TRAIN, TUNE, HELD_OUT = "train", "tune", "held out"
 TUNE_EVERY = 10
+PACK_WORDS = 1_000_000
 SEGMENT_KEYS = 2_000_000
 WORDS, PAIRS = 1, 2
 LEVELS = 4  # steps per doubling in which estimates are told apart while weights are learned
@@ -57,7 +58,7 @@ class PackCounts:
     @classmethod
     def read(cls, batch: pa.RecordBatch, row: int, counts: str) -> PackCounts:
         hashes = batch.column("hashes")[row].values.to_numpy().view(np.uint64)
-        ids = np.frombuffer(batch.column("ids")[row].as_buffer(), "<u4")
+        ids = from_planes(batch.column("ids")[row].as_buffer(), "<u4")
         found: dict[int, list[bytes]] = {WORDS: [], PAIRS: []}
         for answer in sorted(batch.column("answers")[row].as_py(), key=lambda a: (a["size"], a["segment"])):
             found[answer["size"]].append(answer[counts])
@@ -69,20 +70,20 @@ class PackCounts:
 
 
 def ask(packs: DataFrame, segment_bits: int) -> DataFrame:
-    """(size, segment, pack, group, keys, counts): the sorted keys of each pack in each segment."""
+    """(size, segment, pack, group, keys, counts): the keys of each pack in each segment, as steps from one to the next."""
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
                 hashes = batch.column("hashes")[row].values.to_numpy().view(np.uint64)
-                ids = np.frombuffer(batch.column("ids")[row].as_buffer(), "<u4")
+                ids = from_planes(batch.column("ids")[row].as_buffer(), "<u4")
                 order = np.argsort(hashes)
                 words = hashes[order], np.bincount(ids, minlength=len(hashes))[order]
                 for size, (found, n) in ((WORDS, words), (PAIRS, np.unique(pair_keys(hashes[ids], hashes[0]), return_counts=True))):
                     cuts = np.searchsorted(found, np.arange(1, 1 << segment_bits, dtype=np.uint64) << np.uint64(64 - segment_bits)) if segment_bits else []
                     for segment, (start, stop) in enumerate(zip([0, *cuts], [*cuts, len(found)])):
                         if start < stop:
-                            made = (size, segment, batch.column("pack")[row].as_py(), batch.column("group")[row].as_py(), found[start:stop].tobytes(), n[start:stop].astype("<u4").tobytes())
+                            made = (size, segment, batch.column("pack")[row].as_py(), batch.column("group")[row].as_py(), planes(np.diff(found[start:stop], prepend=np.uint64(0))), n[start:stop].astype("<u4").tobytes())
                             yield pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(made, asked, strict=True)], schema=asked)
 
     asked = pa.schema([("size", pa.int32()), ("segment", pa.int64()), ("pack", pa.int64()), ("group", pa.string()), ("keys", pa.binary()), ("counts", pa.binary())])
@@ -105,7 +106,7 @@ def answer(asked: DataFrame) -> DataFrame:
         for (size, segment), found in groupby(rows(batches), key=lambda row: row[:2]):
             packs, groups, keys, counts = zip(*(row[2:] for row in found))
             ends = np.cumsum([len(k) // 8 for k in keys])[:-1]
-            distinct, at = np.unique(np.frombuffer(b"".join(keys), "<u8"), return_inverse=True)
+            distinct, at = np.unique(np.concatenate([np.cumsum(from_planes(k, "<u8")) for k in keys]), return_inverse=True)
             parts, sums = list(zip(np.split(at, ends), (np.frombuffer(c, "<u4") for c in counts))), {}
             for group in (TRAIN, TUNE):
                 sums[group] = np.zeros(len(distinct), np.int64)
@@ -207,7 +208,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     """
     back = F.pmod(F.xxhash64(F.col(id_col)), F.lit(TUNE_EVERY)) == 0
     group = F.when(held_out, HELD_OUT).when(back, TUNE).otherwise(TRAIN)
-    packs = stored(packed(docs, id_col, text_col, group, words_and_end), "packs")
+    packs = stored(packed(docs, id_col, text_col, group, words_and_end, PACK_WORDS), "packs")
     hashed = packs.select("pack", "group", "docs", F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"), "n", "ids")
     size = packs.agg(F.sum("n").alias("all"), F.sum(F.when(F.col("group") != HELD_OUT, F.col("n"))).alias("learned")).first()
     tokens = size["learned"] or 0
