@@ -14,7 +14,7 @@ from collections.abc import Callable
 _LOOSE_SPACE = re.compile(r" (?:\s|$)")
 _WORD_SPACE = re.compile(r" (?=\S)")
 ENTRY_BYTES = 200  # what an entry takes besides its characters and ids
-LIMIT = 120_000_000
+LIMIT = 300_000_000
 
 
 class Remembered:
