@@ -15,9 +15,10 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlog.llm.texts import column_type
+from playlog.llm.texts import column_type, text_slices
 
 PACK_WORDS = 2_000_000
+SLICE_BYTES = 1_000_000
 BREAK = b"\xff"  # a byte that no text holds
 
 
@@ -84,8 +85,9 @@ def packed(
                 [("pack", pa.int64()), ("group", pa.string()), ("docs", pa.list_(batch.schema.field(0).type)), ("words", pa.list_(pa.string())),
                  ("counts", pa.list_(pa.int64())), ("n", pa.int64()), ("ids", pa.binary())]
             )
-            for doc, name, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                words = split((text or "").encode().lower())
+            texts = (text for *_, part in text_slices(batch.column(2), SLICE_BYTES) for text in part)
+            for doc, name, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), texts, strict=True):
+                words = split(text.encode().lower())
                 held.setdefault(name, Pack()).add(doc, words)
                 size += len(words)
                 if size >= pack_words:

@@ -28,7 +28,7 @@ from playlog.llm.texts import Shared, column_type, stored
 TRAIN, TUNE, HELD_OUT = "train", "tune", "held out"
 TUNE_EVERY = 10
 PACK_WORDS = 1_000_000
-SEGMENT_KEYS = 2_000_000
+SEGMENT_KEYS = 500_000
 WORDS, PAIRS = 1, 2
 LEVELS = 4  # steps per doubling in which estimates are told apart while weights are learned
 MOST_ROUNDS, SETTLED = 200, 1e-6
@@ -100,7 +100,8 @@ def answer(asked: DataFrame) -> DataFrame:
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
-            yield from zip(*(batch.column(name).to_pylist() for name in ("size", "segment", "pack", "group", "keys", "counts")))
+            columns = [batch.column(name) for name in ("size", "segment", "pack", "group", "keys", "counts")]
+            yield from (tuple(column[i].as_py() for column in columns) for i in range(batch.num_rows))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (size, segment), found in groupby(rows(batches), key=lambda row: row[:2]):
