@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from playlog.session import prepare, scratch_path
 LIBRARY_FILE = "byte_bpe_50k.json"
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 END_ID = 2
-SURROGATE_KEY = "playlog"
+SURROGATE_KEY = "spark.playlog.surrogateKey"
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -69,8 +71,13 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def replace_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document with its personal data replaced by surrogates."""
-    return surrogates.replace_personal_data(table(spark, tables_dir, "documents"), SURROGATE_KEY)
+    """Every document with its personal data replaced by surrogates.
+
+    The session setting `spark.playlog.surrogateKey` holds the secret key. Without
+    one, a new key is drawn, and no later run gives the same surrogates.
+    """
+    key = spark.conf.get(SURROGATE_KEY, None) or secrets.token_hex(32)
+    return surrogates.replace_personal_data(table(spark, tables_dir, "documents"), key)
 
 
 def model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,35 +13,39 @@ PATTERNS = [
     ("secret", r"(?<![\p{L}\p{N}])(?=[A-Za-z]*\d)[0-9A-Za-z]{20,}(?![\p{L}\p{N}])"),
     ("address", r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"),
     ("number", r"(?<![\p{L}\p{N}])\+?\(?\d(?:[ ().-]{0,2}\d){8,18}(?![\p{L}\p{N}])"),
-    ("person", r"(?<!\p{L})(?:{titles})\.? \p{Lu}[\p{L}'-]+(?: \p{Lu}[\p{L}'-]+)?"),
+    ("person", r"(?<!\p{L})(?:(?:{titles})\.? )+{name}(?: {name})?"),
 ]
-# Titles before names, by the gender they tell.
+NAME = r"(?!(?:{titles})(?!\p{L}))\p{Lu}(?=\p{L}|['-]\p{L}{2})\p{L}*(?:['-]\p{L}{2,}){0,3}"
+# Titles before names, by the gender they tell; x tells none.
 TITLES = {
     "f": ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Госпожа"],
     "m": ["Mr", "Herr", "Monsieur", "Señor", "Sr", "Господин"],
+    "x": ["Dr", "Prof"],
 }
 # Surrogate first names by gender and script, and syllables that surnames are made of.
 FIRST_NAMES = {
     "f-latin": ["Anna", "Clara", "Elena", "Ida", "Julia", "Laura", "Maria", "Nora", "Paula", "Rosa", "Sara", "Vera"],
     "m-latin": ["Adam", "Boris", "David", "Emil", "Felix", "Hugo", "Ivan", "Jonas", "Leo", "Martin", "Oscar", "Paul"],
+    "x-latin": ["Alex", "Charlie", "Jamie", "Kim", "Noa", "Robin", "Sam", "Toni"],
     "f-cyrillic": ["Анна", "Вера", "Дарья", "Елена", "Ирина", "Мария", "Нина", "Ольга"],
     "m-cyrillic": ["Антон", "Борис", "Виктор", "Иван", "Максим", "Олег", "Павел", "Роман"],
+    "x-cyrillic": ["Валя", "Женя", "Саша", "Слава"],
 }
 SYLLABLES = {
     "latin": ["ba", "den", "fo", "gar", "hol", "ka", "lin", "mo", "nes", "pi", "ro", "sel", "ta", "ver", "wi", "zan"],
     "cyrillic": ["ба", "ден", "во", "гар", "хол", "ка", "лин", "мо", "нес", "пи", "ро", "сел", "та", "вер", "ди", "зан"],
 }
-MAX_ATTEMPTS = 60
+ANY_TITLE = "|".join(t for group in TITLES.values() for t in group)
 
 
 def pattern(kind: str) -> str:
-    titles = "|".join(t for group in TITLES.values() for t in group)
-    return dict(PATTERNS)[kind].replace("{titles}", titles)
+    return dict(PATTERNS)[kind].replace("{name}", NAME).replace("{titles}", ANY_TITLE)
 
 
 ANY = "|".join(f"(?:{pattern(kind)})" for kind, _ in PATTERNS)
 # A cheap test that every match of ANY passes.
-HINT = r"@|\d{3}|\d[ ().-]{1,2}\d|\d[A-Za-z]|[A-Za-z]\d|" + "|".join(t for group in TITLES.values() for t in group)
+HINT = r"@|\d{3}|\d[ ().-]{1,2}\d|\d[A-Za-z]|[A-Za-z]\d|" + ANY_TITLE
+TITLE = rf"^(?:(?:{ANY_TITLE})\.? )+"
 
 
 def draw(seed: Column, at: Column | int, below: Column | int) -> Column:
@@ -80,16 +84,28 @@ def same_form(value: Column, seed: Column) -> Column:
     return F.array_join(F.transform(F.split(value, ""), replaced), "")
 
 
+def added(seed: Column, count: Column, first: int, below: int) -> Column:
+    """`count` characters, drawn from the `below` ones that begin with the code point `first`."""
+    drawn = F.transform(F.sequence(F.lit(1), count), lambda i: F.char(draw(seed, i + 15, below) + first))
+    return F.when(count > 0, F.array_join(drawn, "")).otherwise("")
+
+
 def surrogate(kind: Column, value: Column, seed: Column, attempt: Column) -> Column:
-    """What stands in for `value`; later attempts at names add to their length, so they never run out."""
+    """What stands in for `value`; every third attempt adds to its length, so surrogates never run out.
+
+    Names and e-mail addresses gain letters, numbers and tokens gain digits, and
+    an IP address gains a port.
+    """
     more = F.floor(attempt / 3).cast("int")
-    made = F.when(kind == "email", F.concat(same_form(F.regexp_extract(value, r"^(.*)(\.[^.]+)$", 1), seed), F.regexp_extract(value, r"\.[^.]+$", 0)))
-    made = made.when(kind == "address", F.concat_ws(".", *(draw(seed, i, 254) + 1 for i in range(4))))
+    host = F.regexp_extract(value, r"^(.*)(\.[^.]+)$", 1)
+    made = F.when(kind == "email", F.concat(added(seed, more, 97, 26), same_form(host, seed), F.regexp_extract(value, r"\.[^.]+$", 0)))
+    port = F.when(more > 0, F.concat(F.lit(":"), added(seed, more, 49, 9))).otherwise("")
+    made = made.when(kind == "address", F.concat(F.concat_ws(".", *(draw(seed, i, 254) + 1 for i in range(4))), port))
     for group, names in FIRST_NAMES.items():
         made = made.when(kind == f"first-{group}", F.array_join(picks(seed, more + 1, names), "-"))
     for script, syllables in SYLLABLES.items():
         made = made.when(kind == f"last-{script}", F.initcap(F.array_join(picks(seed, more + 3, syllables), "")))
-    return made.otherwise(same_form(value, seed))
+    return made.otherwise(F.concat(same_form(value, seed), added(seed, more, 48, 10)))
 
 
 def canonical(kind: Column, value: Column) -> Column:
@@ -98,10 +114,15 @@ def canonical(kind: Column, value: Column) -> Column:
 
 
 def parts_of(match: Column) -> Column:
-    """The replaceable parts of a match as (kind, value, before): a name's title stays as `before` its first part."""
+    """The replaceable parts of a match as (kind, value, before): a name's title stays as `before` its first part.
+
+    A name without a title is of kind `name`; another place of its document tells which sort it is.
+    """
     script = F.when(match.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
-    gender = F.when(match.rlike(rf"^(?:{'|'.join(TITLES['f'])})\b"), "f").otherwise("m")
-    title = F.regexp_extract(match, rf"^(?:{'|'.join(t for g in TITLES.values() for t in g)})\.? ", 0)
+    gender = F.lit("x")
+    for told in "mf":
+        gender = F.when(match.rlike(rf"^(?:[\p{{L}}.]+ )*(?:{'|'.join(TITLES[told])})\.? "), told).otherwise(gender)
+    title = F.regexp_extract(match, TITLE, 0)
     names = F.split(F.substr(match, F.length(title) + 1), " ")
 
     def part(kind: Column, value: Column, before: Column) -> Column:
@@ -109,24 +130,41 @@ def parts_of(match: Column) -> Column:
 
     last = part(F.concat(F.lit("last-"), script), F.element_at(names, -1), F.when(F.size(names) > 1, " ").otherwise(title))
     first = part(F.concat(F.lit("first-"), gender, F.lit("-"), script), names[0], title)
-    kind = F.lit("number")
+    kind = F.lit("name")
     for name, _ in reversed(PATTERNS[:-1]):
         kind = F.when(match.rlike(f"^(?:{pattern(name)})$"), name).otherwise(kind)
-    return F.when(match.rlike(f"^(?:{pattern('person')})$"), F.when(F.size(names) > 1, F.array(first, last)).otherwise(F.array(last))).otherwise(
+    return F.when(match.rlike(TITLE), F.when(F.size(names) > 1, F.array(first, last)).otherwise(F.array(last))).otherwise(
         F.array(part(kind, match, F.lit("")))
     )
 
 
+def with_names(found: Column) -> Column:
+    """The pattern of a text's personal data: that of all texts, and the names that `found` has after titles."""
+    titled = F.filter(found, lambda m: m.rlike(TITLE))
+    names = F.array_distinct(F.flatten(F.transform(titled, lambda m: F.split(F.regexp_replace(m, TITLE, ""), " "))))
+    known = F.concat(F.lit(ANY + r"|(?<!\p{L})(?=\p{Lu})(?:"), F.array_join(names, "|"), F.lit(r")(?!\p{L})"))
+    return F.when(F.size(names) > 0, known).otherwise(ANY)
+
+
+def same_names(parts: DataFrame) -> DataFrame:
+    """`parts` with one kind for each name of a document, whether a title, a first name or nothing stands before it."""
+    is_name = F.col("kind").rlike("^(?:first|last)-|^name$")
+    told = parts.where(is_name & (F.col("kind") != "name")).groupBy("_row", "canon").agg(F.min("kind").alias("kind"))
+    names = parts.where(is_name).drop("kind").join(told, ["_row", "canon"])
+    return parts.where(~is_name).unionByName(names)
+
+
 def assign(entities: DataFrame, key: str) -> DataFrame:
     """(kind, canon, attempt) for each distinct entity, such that no two of a kind get one surrogate.
 
     A surrogate must not be another entity of the corpus either. Entities that
     fail draw again from the next attempt's stream; the first in order keeps its
-    own, so the result depends on the entities and the key alone.
+    own, so the result depends on the entities and the key alone. As surrogates
+    grow with the attempts, all entities find one.
     """
     settled = stored(entities.select("kind", "canon").distinct().withColumn("attempt", F.lit(0)), "entities")
     originals = settled.select("kind", F.col("canon").alias("new"), F.lit(True).alias("real"))
-    for _ in range(MAX_ATTEMPTS):
+    while True:
         drawn = settled.withColumn("new", canonical(F.col("kind"), surrogate(F.col("kind"), F.col("canon"), seed_of(key), F.col("attempt"))))
         order = Window.partitionBy("kind", "new").orderBy("attempt", "canon")
         judged = drawn.withColumn("again", F.row_number().over(order) > 1).join(originals, ["kind", "new"], "left")
@@ -134,7 +172,6 @@ def assign(entities: DataFrame, key: str) -> DataFrame:
         if judged.where("again").isEmpty():
             return judged.drop("again")
         settled = judged.select("kind", "canon", (F.col("attempt") + F.col("again").cast("int")).alias("attempt"))
-    raise ValueError(f"entities still share surrogates after {MAX_ATTEMPTS} attempts")
 
 
 def seed_of(key: str) -> Column:
@@ -146,11 +183,13 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
 
     E-mail and IP addresses, telephone, card and other long numbers, access
     tokens and names after a title are replaced by surrogates that depend on
-    `key`. A surrogate has its original's form: digits stay digits, letters keep
-    their case and script, first names keep their gender. The same entity gets
-    the same surrogate in all documents and spellings, and different ones get
-    different surrogates. `kinds` lists what was replaced in order of place.
-    Null texts stay null; repeated rows are treated alike.
+    `key`, and a name that a title stands before once is replaced throughout its
+    document. A surrogate has its original's form: digits stay digits, letters
+    keep their case and script, first names keep their gender. The same entity
+    gets the same surrogate in all documents and spellings (a name, where its
+    documents tell the same of it), and different ones get different surrogates.
+    `kinds` lists what was replaced in order of place. Null texts stay null;
+    repeated rows are treated alike.
     """
     text = F.col(text_col)
     likely = F.coalesce(text.rlike(HINT), F.lit(False))
@@ -158,12 +197,16 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     rows = docs.select(F.col(id_col).alias("_id"), text.alias("_text"), F.coalesce(F.size(found) > 0, F.lit(False)).alias("_hit"))
     clean = rows.where("not _hit").select(F.col("_id").alias(id_col), F.col("_text").alias(text_col), F.lit(0).alias("n_replaced"), F.array().cast("array<string>").alias("kinds"))
 
-    cut = docs.where(likely).select(F.col(id_col).alias("_id"), F.split(text, ANY, -1).alias("gaps"), found.alias("found"))
-    cut = stored(cut.where(F.size("found") > 0).withColumn("_row", F.monotonically_increasing_id()), "cut-texts")
+    hits = docs.where(likely).select(F.col(id_col).alias("_id"), text.alias("_text"), found.alias("found")).where(F.size("found") > 0)
+    sought = hits.withColumn("any", with_names(F.col("found")))
+    every = F.when(F.col("any") == ANY, F.col("found")).otherwise(F.regexp_extract_all("_text", F.col("any"), F.lit(0)))
+    cut = sought.select("_id", F.split("_text", F.col("any"), -1).alias("gaps"), every.alias("found"))
+    cut = stored(cut.withColumn("_row", F.monotonically_increasing_id()), "cut-texts")
     matches = cut.select("_row", F.posexplode("found").alias("at", "match"))
     parts = matches.select("_row", "at", F.posexplode(parts_of(F.col("match"))).alias("part", "p")).select("_row", "at", "part", "p.*")
     parts = stored(parts.withColumn("canon", canonical(F.col("kind"), F.col("value"))), "entity-parts")
     # Both sides are stored tables, so Spark can split an entity that very many documents share.
+    parts = stored(same_names(parts), "named-parts")
     known = parts.join(assign(parts, key), ["kind", "canon"])
     name = F.col("kind").rlike("^(?:first|last)-")
     base = F.when(name | (F.col("kind") == "address"), F.col("canon")).otherwise(F.col("value"))

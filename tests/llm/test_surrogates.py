@@ -1,3 +1,4 @@
+import random
 import re
 
 from pyspark.sql import functions as F
@@ -56,3 +57,51 @@ def test_the_cheap_test_passes_every_match(spark):
 
     docs = frame(spark, [*enumerate(MADE)]).select("text", F.regexp_extract_all("text", F.lit(ANY), F.lit(0)).alias("found"))
     assert docs.select(F.explode("found").alias("m")).where(~F.col("m").rlike(HINT)).count() == 0
+
+
+def test_short_addresses_all_find_their_own_surrogate(spark):
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    short = [f"{a}@{b}.com" for a in letters for b in letters]  # every address of this form
+    found = replace_personal_data(frame(spark, [*enumerate(short)]), "a key").collect()
+    made = {r["text"] for r in found}
+    assert len(made) == len(short) and not made & set(short)
+    assert all(re.fullmatch(r"[a-z]+@[a-z]\.com", m) for m in made)
+
+
+def test_a_known_name_is_replaced_throughout_its_document(spark):
+    # Invented people.
+    texts = [
+        "Mrs Ida Stone arrived. Later Ida Stone left, and Stone's dog slept by a stone. Idaho",
+        "Prof. Dr. Karl O'Brien and Frau Dr. Weber; O'Brien waved, Weber-Haus, Dr. Karl too",
+        "Ida Stone alone",
+        "Prof. Dr\nand Dr",
+    ]
+    new = {r["doc_id"]: r for r in replace_personal_data(frame(spark, [*enumerate(texts)]), "a key").collect()}
+    first = re.fullmatch(r"Mrs (\w+) (\w+) arrived\. Later (\w+) (\w+) left, and (\w+)'s dog slept by a stone\. Idaho", new[0]["text"])
+    assert first[1] == first[3] != "Ida" and first[2] == first[4] == first[5] != "Stone"
+    assert new[0]["kinds"] == ["person"] * 4
+    second = re.fullmatch(r"Prof\. Dr\. (\w+) (\w+) and Frau Dr\. (\w+); (\w+) waved, (\w+)-Haus, Dr\. (\w+) too", new[1]["text"])
+    assert second[1] == second[6] != "Karl" and second[2] == second[4] != "O'Brien" and second[3] == second[5] != "Weber"
+    assert [new[2]["text"], new[3]["text"]] == texts[2:]
+
+
+def test_each_entity_has_one_surrogate_of_its_own(spark):
+    """Against a search of the texts in plain Python: one surrogate per entity, one entity per surrogate."""
+    draw = random.Random(7)
+    people = [f"{a}{b}" for a in ("Bar", "Cor", "Dun", "Fal") for b in ("ton", "by", "field", "well")]
+    makers = [  # invented data of each kind
+        lambda: f"{draw.choice('abc')}{draw.choice('xyz')}@{draw.choice(['q', 'r'])}.org",
+        lambda: f"10.0.{draw.randrange(6)}.{draw.randrange(6)}",
+        lambda: f"0{draw.randrange(200, 260)}-{draw.randrange(5)}55-0{draw.randrange(100, 103)}",
+        lambda: f"Herr {draw.choice(people)}",
+    ]
+    plain = re.compile(r"\S+@\S+|Herr \w+|[\d.:-]{8,}")
+    texts = ["; ".join(draw.choice(makers)() for _ in range(draw.randrange(1, 9))) + ";" for _ in range(300)]
+    new = {r["doc_id"]: r for r in replace_personal_data(frame(spark, [*enumerate(texts)]), "a key").collect()}
+    pairs = set()
+    for i, text in enumerate(texts):
+        old, made = plain.findall(text.replace(";", " ")), plain.findall(new[i]["text"].replace(";", " "))
+        assert len(old) == len(made) == new[i]["n_replaced"]
+        pairs |= set(zip(old, made))
+    assert len(pairs) == len({a for a, _ in pairs}) == len({b for _, b in pairs})
+    assert not {a for a, _ in pairs} & {b for _, b in pairs}
