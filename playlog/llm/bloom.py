@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -71,14 +73,16 @@ def without_rows(docs: DataFrame, judged: DataFrame, id_col: str, text_col: str)
 
     `judged` is a stored table of distinct (row, kept), where `row` is what
     `row_name` makes of a document. Rows that a Bloom filter over it lets pass
-    stay without a shuffle; only the others are joined. Of documents that repeat
-    a judged row, one stays.
+    stay without a shuffle; only the others are joined, and those that nothing
+    judged stay too. Of documents that repeat a kept row, one stays.
     """
     row, maybe = unused(docs, "row"), unused(docs, "maybe")
     key = F.xxhash64(F.col("row"))
     seen = build_filter(judged.select(key.alias("key")), filter_bits(judged.count()))
     named = docs.withColumn(row, row_name(id_col, text_col))
     tested = named.withColumn(maybe, may_contain(docs.sparkSession, seen, F.xxhash64(F.col(row))))
-    dropped = judged.where("not kept").select(F.col("row").alias(row))
-    unclear = tested.where(F.col(maybe)).join(dropped, row, "left_anti").dropDuplicates([row])
-    return tested.where(~F.col(maybe)).unionByName(unclear.select(*tested.columns)).select(*docs.columns)
+    unclear, verdicts = tested.where(F.col(maybe)), judged.select(F.col("row").alias(row), "kept")
+    unjudged = unclear.join(verdicts.select(row), row, "left_anti")
+    once = unclear.join(verdicts.where("kept").select(row), row, "left_semi").dropDuplicates([row])
+    found = (part.select(*tested.columns) for part in (unjudged, once))
+    return reduce(DataFrame.unionByName, found, tested.where(~F.col(maybe))).select(*docs.columns)

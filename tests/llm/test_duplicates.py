@@ -2,8 +2,12 @@ import hashlib
 import random
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
+from playlog.llm import bloom
 from playlog.llm.dedup import drop_exact_duplicates, exact_duplicates
 from playlog.llm.jaccard import drop_similar, similar_documents
+from playlog.llm.texts import row_name
 from tests.llm.made import ODD_TEXTS, frame
 
 UPPER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -102,3 +106,13 @@ def test_similar_documents_without_ids_or_rows(spark):
     found = {(r["doc_id"], r["n_shingles"], r["component_id"]) for r in similar_documents(frame(spark, rows)).collect()}
     assert found == {(None, 4, 4), (4, 4, 4), (None, 0, None), (9, 0, 9)}
     assert similar_documents(frame(spark, [])).count() == drop_similar(frame(spark, [])).count() == 0
+
+
+def test_false_positives_of_the_filter_change_nothing(spark, monkeypatch):
+    docs = frame(spark, [(1, "a"), (1, "a"), (2, "b"), (2, "b"), (3, "b"), (4, None), (4, None)])
+    named = docs.select(row_name("doc_id", "text").alias("row"), "doc_id").distinct()
+    judged = named.where("doc_id in (2, 3)").select("row", (F.col("doc_id") == 2).alias("kept"))
+    for passes in (bloom.may_contain, lambda spark, found, key: F.lit(True)):
+        monkeypatch.setattr(bloom, "may_contain", passes)
+        left = bloom.without_rows(docs, judged, "doc_id", "text").collect()
+        assert sorted(r["doc_id"] for r in left) == [1, 1, 2, 4, 4]
