@@ -534,15 +534,13 @@ def near_duplicate_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Models ---------------------------------------------------------------------------
 
 def recommend_unheard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Recommendations per listener; the model and its held-out score are kept beside them."""
-    store = _store(spark, tables_dir)
-    picks, score = models.recommend_unheard(_heard(spark, tables_dir), store)
+    """Recommendations per listener, made from the stored model; its held-out score is kept beside it."""
+    heard = _heard(spark, tables_dir)
+    songs, score = models.fit_recommender(heard, _store(spark, tables_dir))
     path = scratch_path(spark, "recommend")
-    spark.createDataFrame([(name, value) for name, value in score.items()], "metric string, value double").write.parquet(
-        f"{path}/score"
-    )
-    picks.write.parquet(f"{path}/recommendations")
-    return spark.read.parquet(f"{path}/recommendations")
+    songs.write.parquet(f"{path}/songs")
+    spark.createDataFrame([*score.items()], "name string, value double").write.parquet(f"{path}/score")
+    return models.recommend_unheard(heard, spark.read.parquet(f"{path}/songs"), score["artist_weight"])
 
 
 def song_transition_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -170,7 +170,8 @@ def test_recommendations_are_unheard_and_beat_play_counts(spark, data_root):
     tables = os.path.join(data_root, "sf0.01")
     store = read_flat_store(spark, tables)
     heard = read_table(spark, tables, "heard")
-    picks, score = models.recommend_unheard(heard, store)
+    songs, score = models.fit_recommender(heard, store)
+    picks = models.recommend_unheard(heard, songs, score["artist_weight"])
     assert score["model_recall_at_10"] >= score["play_count_recall_at_10"]
     rows = picks.collect()
     known = {(r.listener_id, r.song_name, r.band_name) for r in heard.collect()}
@@ -186,6 +187,43 @@ def test_recommendations_are_unheard_and_beat_play_counts(spark, data_root):
         assert all(a[1] >= b[1] for a, b in zip(ranks, ranks[1:]))
 
 
+def test_recommendations_follow_each_listeners_artists(spark):
+    """Against scores of all songs for all listeners, worked out one by one."""
+    names = [(f"song {k}", f"band {k % 4}") for k in range(24)]
+    lists = {n: {names[(n * 5 + j * (n % 3 + 1)) % 24] for j in range(n + 1)} for n in range(9)} | {99: {("no such song", "band 1")}}
+    heard = spark.createDataFrame([(n, b, s) for n, known in lists.items() for s, b in known] * 2, "listener_id long, band_name string, song_name string")
+    liked = {name: sum(name in known for known in lists.values()) for name in names}
+    order = sorted(names, key=lambda name: (-liked[name], name))
+    rank = {name: order.index(name) + 1 for name in names}
+    in_band = {name: sum(o[1] == name[1] for o in order[: rank[name]]) for name in names}
+    songs = spark.createDataFrame(
+        [(*name, liked[name], 0, rank[name], in_band[name]) for name in names],
+        "song_name string, band_name string, listeners long, play_count long, g_rank long, a_rank long",
+    )
+    found = defaultdict(list)
+    for r in models.recommend_unheard(heard, songs, 0.5, k=3).orderBy("listener_id", "rank").collect():
+        found[r.listener_id].append((r.song_name, r.band_name, r.score))
+    for n, known in lists.items():
+        of_artist = {b: sum(o[1] == b for o in known if o in rank) for _, b in names}
+        scored = sorted((-liked[s, b] * (1 + 0.5 * of_artist[b]), s, b) for s, b in names if (s, b) not in known)
+        assert found[n] == [(s, b, -score) for score, s, b in scored[:3]]
+    assert len({tuple(picks) for picks in found.values()}) > 3
+
+
+def test_clusters_part_stations_with_other_songs(spark):
+    rows = [
+        (f"{form}{n}", 0, f"{form} band {song}", "x", 600 * (20 * n + song))
+        for form in ("rock", "jazz") for n in range(4) for song in range(n, n + 15)
+    ]
+    plays = spark.createDataFrame(rows, schemas.PLAYS)
+    found = models.station_clusters(plays, k=2).collect()
+    assert len({(r.station[:4], r.cluster) for r in found}) == 2 and len({r.cluster for r in found}) == 2
+    assert all(r.silhouette > 0.5 and r.airings == 15 for r in found)
+    alone = models.station_clusters(plays.where("station = 'rock0'")).collect()
+    assert [(r.station, r.silhouette) for r in alone] == [("rock0", None)]
+    assert models.station_clusters(plays.limit(0)).count() == 0
+
+
 def test_forecast_and_clusters_cover_their_inputs(spark, data_root):
     plays = read_table(spark, os.path.join(data_root, "sf0.01"), "plays")
     clusters = models.station_clusters(plays).collect()
