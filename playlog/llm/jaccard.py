@@ -24,6 +24,7 @@ CELLS = 1 << 23  # counters for how common shingles are
 SEGMENT = 1 << 17
 SKETCH, WIDE_SKETCH = 8, 128  # 64-bit words
 BATCH_CHARS = 250_000
+LEADS = 3  # sets of a prefix shingle that its others are compared with before all pairs are
 REMEMBERED = 16  # earlier prefix shingles that an entry knows
 
 
@@ -224,6 +225,36 @@ def components(links: DataFrame) -> DataFrame:
         labels = stored(taken.join(over, "next").select("node", F.least("next", "far").alias("label")), "labels")
 
 
+def open_prefixes(shared: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """(token, set, label, n, sketch) for the prefix shingles that sets of several components share."""
+    known = shared.drop("lead").join(groups, F.col("set") == F.col("node"), "left").select("token", "set", F.coalesce("label", "set").alias("label"))
+    mixed_tokens = known.groupBy("token").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+    return known.join(mixed_tokens.select("token"), "token", "left_semi").join(sets.select("set", "n", "sketch"), "set")
+
+
+def pairs_with_leads(entries: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of each set of `entries` with a few sets that hashes choose for each of its shingles."""
+    entries = stored(entries, "open-prefixes")
+    facts = ("set", "label", "n", "sketch")
+    chosen = (F.min_by(F.struct(*facts), F.xxhash64("set", F.lit(i))) for i in range(LEADS))
+    leads = entries.groupBy("token").agg(F.array_distinct(F.array(*chosen)).alias("leads")).select("token", F.explode("leads").alias("a"))
+    pairs = entries.select("token", *(F.col(c).alias(f"b_{c}") for c in facts)).join(leads.select("token", *(F.col(f"a.{c}").alias(f"a_{c}") for c in facts)), "token")
+    pairs = pairs.where((F.col("a_label") != F.col("b_label")) & near_enough(percent))
+    return pairs.select(F.least("a_set", "b_set").alias("a"), F.greatest("a_set", "b_set").alias("b")).distinct()
+
+
+def all_pairs(entries: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a, b) of sets of different components that share a shingle of `entries`."""
+    # A pair that shares many shingles is to be found at the first of them; where one just before is shared too, it was found already.
+    earlier = Window.partitionBy("set").orderBy("token").rowsBetween(-REMEMBERED, -1)
+    entries = stored(entries.withColumn("earlier", F.collect_list("token").over(earlier)), "open-prefixes")
+    columns = ("set", "label", "n", "sketch", "earlier")
+    left, right = (entries.select("token", *(F.col(c).alias(f"{k}_{c}") for c in columns)) for k in ("a", "b"))
+    unseen = (F.col("a_set") < F.col("b_set")) & (F.col("a_label") != F.col("b_label")) & ~F.arrays_overlap("a_earlier", "b_earlier")
+    apart = left.join(right, (left["token"] == right["token"]) & unseen & near_enough(percent))
+    return apart.select(F.col("a_set").alias("a"), F.col("b_set").alias("b")).distinct()
+
+
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 85, size: int = 4) -> DataFrame:
     """(id, n_shingles, component_id), one row per input row, in any order.
 
@@ -234,9 +265,10 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     Documents with equal sets are one node of the join. Sets that share a prefix
     shingle are first compared with the smallest of them only, and the links
-    found are joined into components. Then all remaining pairs that share a
-    prefix shingle are compared, leaving out those already connected, so a
-    group of many near copies needs few comparisons and no link is lost.
+    found are joined into components. What is still apart is compared with a few
+    other sets of each shingle. Then all remaining pairs that share a prefix
+    shingle are compared, leaving out those already connected, so a group of
+    many near copies needs few comparisons and no link is lost.
 
     Large intermediate tables are deleted as soon as what is needed of them has
     been written anew.
@@ -261,21 +293,11 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     check = (docs, sets, id_col, text_col, orders, percent, size)
     groups = components(verified(first, *check))
 
-    known = shared.drop("lead").join(groups, F.col("set") == F.col("node"), "left").select("token", "set", F.coalesce("label", "set").alias("label"))
-    mixed_tokens = known.groupBy("token").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    open_entries = known.join(mixed_tokens.select("token"), "token", "left_semi").join(sets.select("set", "n", "sketch"), "set")
-    # A pair that shares many shingles is to be found at the first of them; where one just before is shared too, it was found already.
-    earlier = Window.partitionBy("set").orderBy("token").rowsBetween(-REMEMBERED, -1)
-    open_entries = stored(open_entries.withColumn("earlier", F.collect_list("token").over(earlier)), "open-prefixes")
-    columns = ("set", "label", "n", "sketch", "earlier")
-    left, right = (open_entries.select("token", *(F.col(c).alias(f"{k}_{c}") for c in columns)) for k in ("a", "b"))
-    unseen = (F.col("a_set") < F.col("b_set")) & (F.col("a_label") != F.col("b_label")) & ~F.arrays_overlap("a_earlier", "b_earlier")
-    apart = left.join(right, (left["token"] == right["token"]) & unseen & near_enough(percent))
-    rest = stored(apart.select(F.col("a_set").alias("a"), F.col("b_set").alias("b")).distinct(), "candidates")
-    if not rest.isEmpty():
-        more = verified(rest, *check)
-        links = groups.select(F.col("node").alias("a"), F.col("label").alias("b")).where("a != b")
-        groups = components(more.unionByName(links))
+    for pairs_of in (pairs_with_leads, all_pairs):
+        rest = stored(pairs_of(open_prefixes(shared, sets, groups), percent), "candidates")
+        if not rest.isEmpty():
+            links = groups.select(F.col("node").alias("a"), F.col("label").alias("b")).where("a != b")
+            groups = components(verified(rest, *check).unionByName(links))
 
     grouped = sets.select("set", "least_id", "size").join(groups, F.col("set") == F.col("node"), "left")
     grouped = grouped.where("size > 1 or label is not null").select("set", "least_id", F.coalesce("label", "set").alias("label"))
