@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from playlog.llm.packs import BREAK, from_planes, packed
 from playlog.llm.quotients import Counts, GramKeys, QuotientFilter
-from playlog.llm.texts import stored
 from playlog.operators.ids import dense_ids
+from playlog.sources.scratch import stored
 
 SEGMENT_GRAMS = 2_000_000
 RANKED_PARTS = 64

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlog.llm.bloom import without_rows
-from playlog.llm.texts import Shared, column_type, named_texts, slices, stored
+from playlog.llm.texts import Shared, column_type, named_texts, slices
+from playlog.sources.scratch import stored
 
 Q = 12
 EDIT_SHARE = 0.06

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlog.llm.bloom import build_filter, filter_bits, may_contain, without_rows
-from playlog.llm.texts import ascii_lower, named_texts, stored
+from playlog.llm.texts import ascii_lower, named_texts
+from playlog.sources.scratch import stored
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, total: int) -> DataFrame:

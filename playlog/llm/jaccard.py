@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from playlog.llm.bloom import build_filter, filter_bits, without_rows
 from playlog.llm.shingles import mixed, shingle_sets
-from playlog.llm.texts import Shared, column_type, discard, named_texts, slices, stored
+from playlog.llm.texts import Shared, column_type, named_texts, slices
+from playlog.sources.scratch import discard, stored
 
 CELLS = 1 << 23  # counters for how common shingles are
 SEGMENT = 1 << 17

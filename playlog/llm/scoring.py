@@ -23,7 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlog.llm.packs import BREAK, from_planes, packed, planes
-from playlog.llm.texts import Shared, column_type, stored
+from playlog.llm.texts import Shared, column_type
+from playlog.sources.scratch import stored
 
 TRAIN, TUNE, HELD_OUT = "train", "tune", "held out"
 TUNE_EVERY = 10

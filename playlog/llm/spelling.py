@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlog.llm.texts import ascii_lower, discard, stored
+from playlog.llm.texts import ascii_lower
+from playlog.sources.scratch import discard, stored
 
 LETTERS = r"[A-Za-zÀ-ÿ]"
 OPEN = 3  # code points left open in each tile, more for words of over OPEN * MOST_TILES letters

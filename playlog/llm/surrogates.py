@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playlog.llm.texts import stored
+from playlog.sources.scratch import stored
 
 # What counts as personal data: (kind, pattern). An earlier kind wins where two begin at one place.
 PATTERNS = [

@@ -1,10 +1,9 @@
-"""Helpers shared by the text operators: case folding, stored intermediates, bounded batches."""
+"""Helpers shared by the text operators: case folding, bounded batches."""
 
 from __future__ import annotations
 
 import string
 from collections.abc import Callable, Iterator
-from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -13,11 +12,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlog.session import scratch_path
-
 BATCH_CHARS = 1_000_000
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 class Shared:
@@ -59,31 +54,6 @@ def named_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(row_name(id_col, text_col).alias("row"), F.col(text_col).alias("text"))
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write `df` once to the shared checkpoint folder and read it back.
-
-    Its shuffle files go as soon as it is written; a job of many steps would
-    otherwise hold those of all its steps until it ends.
-    """
-    path, conf = scratch_path(df.sparkSession, name), df.sparkSession.conf
-    before = conf.get(SHUFFLE_CLEANUP, "false")
-    conf.set(SHUFFLE_CLEANUP, "true")
-    try:
-        df.write.parquet(path)
-    finally:
-        conf.set(SHUFFLE_CLEANUP, before)
-    table = df.sparkSession.read.schema(df.schema).parquet(path)
-    _written[table] = path
-    return table
-
-
-def discard(table: DataFrame) -> None:
-    """Delete a table that `stored` wrote in this run, once nothing reads it any more."""
-    spark = table.sparkSession
-    path = spark._jvm.org.apache.hadoop.fs.Path(_written.pop(table))
-    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
-
-
 def map_texts(
     df: DataFrame,
     keep: list[str],

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlog.llm.dedup import join_groups
-from playlog.llm.texts import column_type, stored
+from playlog.llm.texts import column_type
+from playlog.sources.scratch import stored
 
 DICTIONARY_FRAME = 0x184D2A5D  # magic number of the skippable frame that holds the dictionary
 ARCHIVE_BYTES = 16_000_000
