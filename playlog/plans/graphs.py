@@ -12,13 +12,14 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playlog.operators.ids import dense_ids
 from playlog.operators.sequence import day_bucket, previous_in_group
 from playlog.plans.feed import SONG, airings
 from playlog.session import checkpoint_dir
+from playlog.sources.scratch import discard, stored
 
 TRANSITION_SECONDS = 600
 
@@ -77,55 +78,42 @@ def song_transition_rank(
 
     Each round: rank(v) = (1 - d) / N + d * (sum of rank(u) * w(u, v) / W(u)
     + rank held by dangling songs / N). The dangling mass is a one-row
-    aggregate broadcast to the round. Every round is persisted, then
-    checkpointed from the cache (so the checkpoint does not recompute it),
-    since the next round reads it three times. Stops when the L1 change of a round
-    falls below `tolerance`.
+    aggregate broadcast to the round. Rounds work on song numbers, as short rows
+    let Spark send the ranks to the edges instead of moving both. Each round is
+    stored once, as the next one reads it three times, and deleted after that, so
+    the disk holds two rounds whatever their number. Stops when the L1 change of
+    a round falls below `tolerance`.
     """
-    spark = plays.sparkSession
-    checkpoint_dir(spark)
-    nodes = airings(plays).select(*SONG).distinct()
-    node_ids = nodes.select(F.struct(*SONG).alias("node")).checkpoint()
-    n = node_ids.count()
+    songs = stored(dense_ids(airings(plays).select(*SONG).distinct(), SONG, "id"), "songs")
+    n = songs.count()
     if n == 0:
-        return nodes.withColumn("rank", F.lit(None).cast("double"))
-    steps = transitions(plays).select(
-        F.struct(F.col("from_band").alias("band_name"), F.col("from_song").alias("song_name")).alias("src"),
-        F.struct(F.col("to_band").alias("band_name"), F.col("to_song").alias("song_name")).alias("dst"),
-    )
-    weights = steps.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("w"))
+        return songs.select(*SONG, F.lit(None).cast("double").alias("rank"))
+    weights = transitions(plays).groupBy("from_band", "from_song", "to_band", "to_song").agg(F.count(F.lit(1)).alias("w"))
+    for end, number in (("from", "src"), ("to", "dst")):
+        named = songs.select(F.col("band_name").alias(f"{end}_band"), F.col("song_name").alias(f"{end}_song"), F.col("id").alias(number))
+        weights = weights.join(named, [f"{end}_band", f"{end}_song"])
+    weights = stored(weights.select("src", "dst", "w"), "transitions")
     out = weights.groupBy("src").agg(F.sum("w").alias("out_w"))
-    edges = weights.join(out, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")).checkpoint()
-    has_out = out.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
-    ranks = node_ids.withColumn("rank", F.lit(1.0 / n)).join(has_out, "node", "left").checkpoint()
+    edges = stored(weights.join(out, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")), "edges")
+    has_out = out.select(F.col("src").alias("id"), F.lit(True).alias("has_out"))
+    ranks = stored(songs.select("id", F.lit(1.0 / n).alias("rank")).join(has_out, "id", "left"), "ranks")
     for round_no in count(1):
-        dangling = ranks.where(F.col("has_out").isNull()).agg(
-            F.coalesce(F.sum("rank"), F.lit(0.0)).alias("dangling"), F.lit(1).alias("_k")
+        dangling = ranks.where(F.col("has_out").isNull()).agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("dangling"))
+        flow = edges.join(ranks.select(F.col("id").alias("src"), "rank"), "src").groupBy(F.col("dst").alias("id")).agg(
+            F.sum(F.col("rank") * F.col("p")).alias("flow")
         )
-        flow = ranks.select(F.col("node").alias("src"), "rank").join(edges, "src").groupBy(
-            F.col("dst").alias("node")
-        ).agg(F.sum(F.col("rank") * F.col("p")).alias("flow"))
-        updated = (
-            ranks.select("node", "has_out", F.col("rank").alias("_before"), F.lit(1).alias("_k"))
-            .join(flow, "node", "left")
-            .join(F.broadcast(dangling), "_k")
-            .select(
-                "node",
-                "has_out",
-                "_before",
-                (
-                    F.lit((1 - damping) / n)
-                    + F.lit(damping) * (F.coalesce("flow", F.lit(0.0)) + F.col("dangling") / F.lit(n))
-                ).alias("rank"),
-            )
-            .persist(StorageLevel.MEMORY_AND_DISK)
+        share = F.coalesce("flow", F.lit(0.0)) + F.col("dangling") / F.lit(n)
+        updated = stored(
+            ranks.select("id", "has_out", F.col("rank").alias("before"))
+            .join(flow, "id", "left")
+            .crossJoin(F.broadcast(dangling))
+            .select("id", "has_out", "before", (F.lit((1 - damping) / n) + F.lit(damping) * share).alias("rank")),
+            "ranks",
         )
-        saved = updated.checkpoint()
-        updated.unpersist()
-        updated = saved
-        ranks = updated.drop("_before")
+        discard(ranks)
+        ranks = updated
         if round_no % check_every == 0:
-            change = updated.agg(F.sum(F.abs(F.col("rank") - F.col("_before")))).first()[0]
+            change = ranks.agg(F.sum(F.abs(F.col("rank") - F.col("before")))).first()[0]
             if change < tolerance:
                 break
-    return ranks.select(F.col("node.band_name").alias("band_name"), F.col("node.song_name").alias("song_name"), "rank")
+    return songs.join(ranks, "id").select(*SONG, "rank")
