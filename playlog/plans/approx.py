@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlog.operators.load import valid_plays
 from playlog.plans.feed import airings
+from playlog.sources.scratch import stored
 
 SONG = ["band_name", "song_name"]
 
@@ -32,27 +34,25 @@ def approx_play_quantiles(plays: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
-def _reduce(counts: pd.Series, capacity: int) -> pd.Series:
+def _reduce(counts: pa.Table, capacity: int) -> pa.Table:
     """Misra-Gries reduction: subtract the (capacity + 1)-th largest count, keep what stays positive."""
-    if len(counts) <= capacity:
+    if counts.num_rows <= capacity:
         return counts
-    cut = counts.nlargest(capacity + 1).iloc[-1]
-    kept = counts - cut
-    return kept[kept > 0]
+    n = counts["n"].to_numpy()
+    left = n - np.partition(n, -capacity - 1)[-capacity - 1]
+    return counts.set_column(counts.column_names.index("n"), "n", pa.array(left)).filter(pa.array(left > 0))
 
 
 def _summaries(capacity: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = None
         for batch in batches:
-            if batch.empty:
-                continue
-            seen = batch.groupby(SONG, sort=False).size()
-            merged = seen if counts is None else counts.add(seen, fill_value=0)
-            counts = _reduce(merged.astype("int64"), capacity)
-        if counts is None or counts.empty:
-            return
-        yield counts.rename("n").reset_index()
+            seen = pa.Table.from_batches([batch]).append_column("n", pa.array(np.ones(batch.num_rows, np.int64)))
+            both = seen if counts is None else pa.concat_tables([counts, seen])
+            summed = both.group_by(SONG).aggregate([("n", "sum")])
+            counts = _reduce(summed.select([*SONG, "n_sum"]).rename_columns([*SONG, "n"]), capacity)
+        if counts is not None:
+            yield from counts.to_batches()
 
     return summarise
 
@@ -69,8 +69,9 @@ def approx_top_songs(plays: DataFrame, share: float = 0.001) -> DataFrame:
     capacity = int(-(-2 // share))
     valid = valid_plays(plays).select(*SONG)
     total = valid.count()
-    partial = valid.mapInPandas(_summaries(capacity), "band_name string, song_name string, n long")
-    merged = partial.groupBy(*SONG).agg(F.sum("n").alias("n"))
+    partial = valid.mapInArrow(_summaries(capacity), "band_name string, song_name string, n long")
+    # Stored because it is read twice, and making it reads the whole feed.
+    merged = stored(partial.groupBy(*SONG).agg(F.sum("n").alias("n")), "top-songs")
     cut = merged.select("n").orderBy(F.col("n").desc()).limit(capacity + 1).agg(
         F.count(F.lit(1)).alias("k"), F.min("n").alias("cut")
     ).first()

@@ -3,7 +3,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from playlog.plans import graphs
+from playlog.plans import approx, graphs
 from playlog.session import checkpoint_dir
 from playlog.sources.scratch import stored
 
@@ -26,3 +26,10 @@ def test_song_rank_keeps_no_round_on_disk(spark):
     ranks = graphs.song_transition_rank(plays).collect()
     assert abs(sum(r["rank"] for r in ranks) - 1) < 1e-9
     assert len(set(folder.iterdir()) - before) < 10
+
+
+def test_top_songs_are_summarised_once(spark):
+    rows = [("a", i, "Band", "Hit" if i % 2 else f"Song {i}", 60 * i) for i in range(100)]
+    found = approx.approx_top_songs(spark.createDataFrame(rows, PLAYS), share=0.1)
+    assert [tuple(r)[:2] for r in found.collect()] == [("Band", "Hit")]
+    assert "MapIn" not in found._jdf.queryExecution().toString()
