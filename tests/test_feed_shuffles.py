@@ -14,3 +14,9 @@ def shuffles(df):
 
 def test_weekly_chart(spark):
     assert shuffles(feed.weekly_chart(some_plays(spark))) <= 3  # airings, then only the short charts
+
+
+def test_station_day_summary(spark):
+    stations = spark.createDataFrame([("a", "", "UTC", None, None)], schemas.STATIONS)
+    plan = feed.station_day_summary(some_plays(spark), stations)._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan
