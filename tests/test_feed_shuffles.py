@@ -20,3 +20,7 @@ def test_station_day_summary(spark):
     stations = spark.createDataFrame([("a", "", "UTC", None, None)], schemas.STATIONS)
     plan = feed.station_day_summary(some_plays(spark), stations)._jdf.queryExecution().executedPlan().toString()
     assert "Expand" not in plan
+
+
+def test_repeat_interval(spark):
+    assert shuffles(feed.repeat_interval(some_plays(spark))) <= 2  # the same one, for gaps and medians
