@@ -24,3 +24,7 @@ def test_station_day_summary(spark):
 
 def test_repeat_interval(spark):
     assert shuffles(feed.repeat_interval(some_plays(spark))) <= 2  # the same one, for gaps and medians
+
+
+def test_back_to_back_repeats(spark):
+    assert shuffles(feed.back_to_back_repeats(some_plays(spark))) == 1
