@@ -1,7 +1,7 @@
 """Feed analyses move the airings of the whole feed between tasks as seldom as they can."""
 
 from playlog import schemas
-from playlog.plans import feed
+from playlog.plans import feed, models
 
 
 def some_plays(spark):
@@ -28,3 +28,7 @@ def test_repeat_interval(spark):
 
 def test_back_to_back_repeats(spark):
     assert shuffles(feed.back_to_back_repeats(some_plays(spark))) == 1
+
+
+def test_transitions(spark):
+    assert shuffles(models.station_transitions(some_plays(spark))) <= 3  # airings, then one row per station and day
