@@ -167,36 +167,20 @@ def repair_store(store: Store) -> dict[str, DataFrame]:
 
 
 def slot_conflicts(valid: DataFrame, store: Store) -> DataFrame:
-    """Station minutes with two or more songs in the feed, or another song than stored."""
-    per_minute = valid.groupBy("station", "broadcast_datetime").agg(
-        F.count(F.lit(1)).alias("plays"),
-        F.countDistinct("band_name", "song_name").alias("play_songs"),
-    )
-    minutes = store.broadcast.select("station", "broadcast_datetime", "broadcast_id")
-    stored_pairs = (
-        minutes.join(store.song_broadcast, "broadcast_id")
-        .join(store.song, "song_id")
-        .join(store.band, "band_id")
-        .select("station", "broadcast_datetime", "band_name", "song_name")
-    )
-    play_pairs = valid.select("station", "broadcast_datetime", "band_name", "song_name").distinct()
-    differing = (
-        play_pairs.join(stored_pairs, ["station", "broadcast_datetime", "band_name", "song_name"], "left_anti")
-        .join(minutes.select("station", "broadcast_datetime").distinct(), ["station", "broadcast_datetime"], "left_semi")
-        .select("station", "broadcast_datetime")
-        .distinct()
-        .withColumn("differs", F.lit(True))
-    )
-    stored_flag = minutes.select("station", "broadcast_datetime").distinct().withColumn("stored", F.lit(True))
-    return (
-        per_minute.join(stored_flag, ["station", "broadcast_datetime"], "left")
-        .join(differing, ["station", "broadcast_datetime"], "left")
-        .where((F.col("play_songs") >= 2) | F.col("differs").isNotNull())
-        .select(
-            "station",
-            "broadcast_datetime",
-            "plays",
-            "play_songs",
-            F.coalesce("stored", F.lit(False)).alias("stored"),
-        )
+    """Station minutes with two or more songs in the feed, or another song than stored.
+
+    Reported and stored songs of a minute are brought together once and compared there.
+    """
+    minute, song = ["station", "broadcast_datetime"], ["band_name", "song_name"]
+    linked = store.song_broadcast.join(store.song.join(store.band, "band_id"), "song_id").select("broadcast_id", *song)
+    held = store.broadcast.join(linked, "broadcast_id", "left").select(*minute, *song, F.lit(0).alias("play"))
+    both = valid.select(*minute, *song, F.lit(1).alias("play")).unionByName(held).repartition(*minute)
+    songs = both.groupBy(*minute, *song).agg(F.sum("play").alias("plays"), (F.min("play") == 0).alias("stored"))
+    reported = F.col("plays") > 0
+    minutes = songs.groupBy(*minute).agg(
+        F.sum("plays").alias("plays"),
+        F.count(F.when(reported, 1)).alias("play_songs"),
+        F.max("stored").alias("stored"),
+        F.max(reported & ~F.col("stored")).alias("_other"),
     )
+    return minutes.where(reported & ((F.col("play_songs") >= 2) | (F.col("stored") & F.col("_other")))).drop("_other")

@@ -1,7 +1,9 @@
 """Feed analyses move the airings of the whole feed between tasks as seldom as they can."""
 
 from playlog import schemas
+from playlog.operators import audit
 from playlog.plans import feed, models
+from playlog.sources.store import empty_store
 
 
 def some_plays(spark):
@@ -32,3 +34,8 @@ def test_back_to_back_repeats(spark):
 
 def test_transitions(spark):
     assert shuffles(models.station_transitions(some_plays(spark))) <= 3  # airings, then one row per station and day
+
+
+def test_slot_conflicts(spark):
+    plan = audit.slot_conflicts(some_plays(spark), empty_store(spark))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(station") == 1
