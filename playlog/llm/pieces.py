@@ -11,6 +11,10 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
 _LOOSE_SPACE = re.compile(r" (?:\s|$)")
 _WORD_SPACE = re.compile(r" (?=\S)")
 ENTRY_BYTES = 200  # what an entry takes besides its characters and ids
@@ -30,15 +34,21 @@ class Remembered:
         self.older: dict[str, bytes] = {}
         self.size = 0
 
-    def learn(self, pieces: set[str]) -> None:
+    def __call__(self, pieces: list[str]) -> list[bytes]:
+        """The ids of each piece; none may be given twice."""
         if self.size > self.limit // 2:
             self.older, self.ids, self.size = self.ids, {}, 0
-        missing = [p for p in pieces if p not in self.ids]
-        found = {p: self.older[p] for p in missing if p in self.older}
-        new = [p for p in missing if p not in found]
-        found.update(zip(new, self.encode([self.before + p for p in new]), strict=True))
-        self.ids.update(found)
-        self.size += sum(len(p) + len(ids) + ENTRY_BYTES for p, ids in found.items())
+        found = list(map(self.ids.get, pieces))
+        missing = [i for i, ids in enumerate(found) if ids is None]
+        for i in missing:
+            found[i] = self.older.get(pieces[i])
+        new = [i for i in missing if found[i] is None]
+        for i, ids in zip(new, self.encode([self.before + pieces[i] for i in new]), strict=True):
+            found[i] = ids
+        for i in missing:
+            self.ids[pieces[i]] = found[i]
+            self.size += len(pieces[i]) + len(found[i]) + ENTRY_BYTES
+        return found
 
 
 class PieceEncoder:
@@ -52,13 +62,34 @@ class PieceEncoder:
         self.whole, self.first, self.later = whole, Remembered(encode, "", limit // 8), Remembered(encode, " ", limit)
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        cut = [self.cut(text) for text in texts]
-        self.first.learn({p[0] for p in cut})
-        self.later.learn({piece for p in cut for piece in p[1:]})
-        first, later = self.first.ids, self.later.ids.__getitem__
-        return [first[p[0]] + b"".join(map(later, p[1:])) for p in cut]
-
-    def cut(self, text: str) -> list[str]:
-        if any(w in text for w in self.whole):
-            return [text]
-        return _WORD_SPACE.split(text) if _LOOSE_SPACE.search(text) else text.split(" ")
+        """The ids of each text. Arrow finds the distinct pieces, so only those are looked up one by one."""
+        if not texts:
+            return []
+        cut = self.cut(texts)
+        bounds, pieces = cut.offsets.to_numpy(), cut.flatten()
+        later = np.ones(len(pieces), bool)
+        later[bounds[:-1]] = False
+        first, starts = self.look_up(self.first, pieces.filter(~later))
+        rest, stops = self.look_up(self.later, pieces.filter(later))
+        starts, stops = starts.tolist(), stops[bounds - np.arange(len(bounds))].tolist()
+        return [first[a:b] + rest[c:d] for a, b, c, d in zip(starts, starts[1:], stops, stops[1:])]
+
+    @staticmethod
+    def look_up(remembered: Remembered, pieces: pa.Array) -> tuple[bytes, np.ndarray]:
+        """The ids of all pieces in a row, and where those of each piece start, with the end."""
+        coded = pieces.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        _, offsets, data = pa.array(remembered(distinct), pa.large_binary()).take(coded.indices).buffers()
+        return data.to_pybytes() if data else b"", np.frombuffer(offsets, np.int64)[: len(pieces) + 1]
+
+    def cut(self, texts: list[str]) -> pa.ListArray:
+        """The pieces of each text, without the space before all but the first."""
+        special = [any(w in text for w in self.whole) for text in texts]
+        odd = [i for i, text in enumerate(texts) if special[i] or _LOOSE_SPACE.search(text)]
+        cut = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+        if not odd:
+            return cut
+        by_hand = pa.array([[texts[i]] if special[i] else _WORD_SPACE.split(texts[i]) for i in odd], cut.type)
+        order = np.arange(len(texts))
+        order[odd] = len(texts) + np.arange(len(odd))
+        return pa.concat_arrays([cut, by_hand]).take(pa.array(order))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from playlog.llm.texts import Shared, column_type, text_slices
 from playlog.llm.tokens import LibraryTokenizer
+from playlog.sources.scratch import ROW_GROUPS
 
 BLOCK_IDS = 1 << 20
 SAMPLE = 256  # one remembered select position for so many documents
@@ -115,7 +116,7 @@ def write_tokens(
 
     kind = column_type(docs, id_col)
     schema = f"shard int, before long, n_ids long, docs array<{kind}>, ids binary, width int, lower binary, upper binary"
-    ordered.mapInArrow(encode, schema).write.parquet(path)
+    ordered.mapInArrow(encode, schema).write.options(**ROW_GROUPS).parquet(path)
 
 
 def read_tokens(spark: SparkSession, path: str, id_col: str = "doc_id", with_ids: bool = False) -> DataFrame:

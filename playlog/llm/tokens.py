@@ -16,6 +16,7 @@ from playlog.llm.texts import Shared, column_type, map_texts
 CHUNK_CHARS = 50_000
 OVERLAP_CHARS = 500
 JOINED = 256  # pieces encoded as one text
+CACHE_BYTES = 200_000_000
 
 
 def read_file(name: str, folder: str | None = None) -> bytes:
@@ -43,7 +44,7 @@ class LibraryTokenizer:
 
     @cached_property
     def encoder(self) -> PieceEncoder:
-        return PieceEncoder(self.encode, tuple(t.content for t in self.tokenizer.get_added_tokens_decoder().values()))
+        return PieceEncoder(self.encode, tuple(t.content for t in self.tokenizer.get_added_tokens_decoder().values()), CACHE_BYTES)
 
     @cached_property
     def token_bytes(self) -> np.ndarray:

@@ -8,6 +8,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from playlog.llm.bpe import SPLIT, Ranks, bpe_round_trip
+from playlog.llm.pieces import PieceEncoder, Remembered
 from playlog.llm.token_store import EliasFano, read_tokens, write_tokens
 from playlog.llm.tokens import ChunkCounter, LibraryTokenizer, read_file, token_counts
 from tests.llm.made import ODD_TEXTS, frame, texts
@@ -55,6 +56,23 @@ def test_token_files_round_trip(spark, library, rows, tmp_path):
         start += len(ids)
 
 
+def test_repeated_words_are_looked_up_once():
+    asked = []
+
+    def encode(new):
+        return [np.array([len(t)], "<u4").tobytes() for t in new]
+
+    class Counting(Remembered):
+        def __call__(self, pieces):
+            asked.extend(pieces)
+            return super().__call__(pieces)
+
+    encoder = PieceEncoder(encode)
+    encoder.later = Counting(encode, " ", 1000)
+    assert encoder(["a bb bb", "bb bb", ""]) == [np.array(ids, "<u4").tobytes() for ids in ([1, 3, 3], [2, 3], [0])]
+    assert asked == ["bb"]
+
+
 def test_no_documents_leave_an_empty_token_table(spark, tmp_path):
     write_tokens(frame(spark, []), str(tmp_path / "ids"), LibraryTokenizer(read_file("byte_bpe_50k.json")), 2)
     assert read_tokens(spark, str(tmp_path / "ids")).count() == 0
