@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 from functools import cached_property
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,8 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 
 NO_PAIR = 1 << 62
 CACHE_BYTES = 80_000_000
-FAN_OUT = 16  # children of a tree node; most words fit into one
+FAN_OUT = 16  # children of a tree node
+SHORT = 64  # bytes of a word that needs no tree
 
 
 class Ranks:
@@ -43,7 +45,9 @@ class Ranks:
     def build(self, data: bytes) -> None:
         self.ids = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, data.splitlines())}
         self.tokens = dict(zip(self.ids.values(), self.ids.keys(), strict=True))
-        self.words = {rank: str(rank) for rank in self.tokens}
+        ranks = range(max(self.tokens) + 1)
+        self.token_column = pa.array([self.tokens.get(rank, b"") for rank in ranks], pa.large_binary())
+        self.number_column = pa.array([b"%d " % rank for rank in ranks], pa.large_binary())
         self.pairs = {
             (self.ids[token[:cut]], self.ids[token[cut:]]): rank
             for token, rank in self.ids.items()
@@ -52,16 +56,33 @@ class Ranks:
         }
 
     def merge(self, word: bytes) -> list[int]:
-        """The ids of one split match: the lowest-ranked pair merges first, the leftmost of equals.
+        """The ids of one split match: the lowest-ranked pair merges first, the leftmost of equals."""
+        if word in self.ids:
+            return [self.ids[word]]
+        ids = [self.ids[bytes([b])] for b in word]
+        return self.merge_short(ids) if len(ids) <= SHORT else self.merge_long(ids)
+
+    def merge_short(self, ids: list[int]) -> list[int]:
+        pair = self.pairs.get
+        ranks = list(map(pair, zip(ids, ids[1:]), repeat(NO_PAIR)))
+        while ranks and (rank := min(ranks)) != NO_PAIR:
+            i = ranks.index(rank)
+            ids[i] = rank
+            del ids[i + 1], ranks[i]
+            if i:
+                ranks[i - 1] = pair((ids[i - 1], rank), NO_PAIR)
+            if i < len(ranks):
+                ranks[i] = pair((rank, ids[i + 1]), NO_PAIR)
+        return ids
+
+    def merge_long(self, ids: list[int]) -> list[int]:
+        """Merges found through a tree, whose time does not grow with the square of the length.
 
         Leaf i of the tree holds rank * n + i for the pair that starts at byte i,
         and each node above the least of its FAN_OUT children, so the top names the
         pair to merge next. A merge changes three leaves: its own pair, the one
         before it and the one it swallows.
         """
-        if word in self.ids:
-            return [self.ids[word]]
-        ids = [self.ids[bytes([b])] for b in word]
         n, pair = len(ids), self.pairs.get
         leaves = [NO_PAIR if (r := pair(p)) is None else r * n + i for i, p in enumerate(zip(ids, ids[1:]))] + [NO_PAIR]
         levels = [leaves]
@@ -93,6 +114,13 @@ class Ranks:
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
+def digests(column: pa.Array, ids: np.ndarray, bounds: np.ndarray, closing: int = 0) -> list[str]:
+    """SHA-256 of what `column` holds for the ids of each text, without the last `closing` bytes."""
+    _, offsets, data = column.take(pa.array(ids)).buffers()
+    at, data = np.frombuffer(offsets, np.int64)[bounds].tolist(), memoryview(data or b"")
+    return [hashlib.sha256(data[a : max(a, b - closing)]).hexdigest() for a, b in zip(at, at[1:])]
+
+
 def bpe_round_trip(docs: DataFrame, ranks: Ranks, id_col: str = "doc_id", text_col: str = "text", keep_ids: bool = False) -> DataFrame:
     """Encode every text and decode its ids again.
 
@@ -107,13 +135,14 @@ def bpe_round_trip(docs: DataFrame, ranks: Ranks, id_col: str = "doc_id", text_c
     def work(texts: list[str]) -> dict[str, pa.Array]:
         ranks = shared.value
         encoded = ranks.encoder(texts)
-        numbers, decoded, counts = [], [], []
-        for data in encoded:
-            ids = np.frombuffer(data, "<u4").tolist()
-            counts.append(len(ids))
-            numbers.append(hashlib.sha256(" ".join(map(ranks.words.__getitem__, ids)).encode()).hexdigest())
-            decoded.append(hashlib.sha256(ranks.decode(ids)).hexdigest())
-        made = {"n_tokens": pa.array(counts, pa.int64()), "ids_sha256": pa.array(numbers, pa.string()), "decoded_sha256": pa.array(decoded, pa.string())}
+        ids = np.frombuffer(b"".join(encoded), "<u4")
+        counts = np.array([len(data) // 4 for data in encoded], np.int64)
+        bounds = np.r_[0, np.cumsum(counts)]
+        made = {
+            "n_tokens": pa.array(counts),
+            "ids_sha256": pa.array(digests(ranks.number_column, ids, bounds, closing=1), pa.string()),
+            "decoded_sha256": pa.array(digests(ranks.token_column, ids, bounds), pa.string()),
+        }
         if keep_ids:
             made["ids"] = pa.array([np.frombuffer(d, "<i4") for d in encoded], pa.list_(pa.int32()))
         return made

@@ -101,3 +101,11 @@ def test_rank_encoding_agrees_with_the_library(spark, rows):
     found = bpe_round_trip(frame(spark, rows), Ranks(read_file("byte_bpe_50k.tiktoken")))
     assert sorted(map(tuple, found.collect()), key=repr) == sorted(want, key=repr)
     assert bpe_round_trip(frame(spark, []), ranks).count() == 0
+
+
+def test_short_and_long_words_merge_alike():
+    ranks = Ranks(read_file("byte_bpe_50k.tiktoken"))
+    assert ranks.encoder([""]) == [b""]  # builds the tables
+    for word in texts(40, 30, seed=4):
+        ids = [ranks.ids[bytes([b])] for b in word.encode()]
+        assert ranks.merge_short(list(ids)) == ranks.merge_long(list(ids))
