@@ -2,7 +2,7 @@
 
 from playlog import schemas
 from playlog.operators import audit
-from playlog.plans import feed, models
+from playlog.plans import feed, loading, models
 from playlog.sources.store import empty_store
 
 
@@ -39,3 +39,7 @@ def test_transitions(spark):
 def test_slot_conflicts(spark):
     plan = audit.slot_conflicts(some_plays(spark), empty_store(spark))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning(station") == 1
+
+
+def test_splitting_plays_into_quarters_moves_none(spark):
+    assert "Exchange" not in loading.seq_quartiles(some_plays(spark))._jdf.queryExecution().executedPlan().toString()
