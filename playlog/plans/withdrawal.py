@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playlog.operators.ids import dense_ids
 from playlog.operators.load import stored_band_ids, stored_song_ids
-from playlog.plans.loading import append_plays, claimed_in_store
+from playlog.plans.loading import append_plays, batch_of_seq, claimed_in_store
+from playlog.sources.scratch import stored
 from playlog.sources.store import Store, last_committed_batch, open_store, withdrawals, write_batch
 
 MINUTE = ["station", "broadcast_datetime"]
@@ -50,6 +51,7 @@ def withdraw_load(spark: SparkSession, store_dir: str, batch_id: int, base: Stor
     offers = kept_beside("offers").join(held(store.broadcast), MINUTE)
     first = offers.groupBy("broadcast_id", *MINUTE).agg(F.min(F.struct("batch_id", "seq", "band_name", "song_name")).alias("play"))
     first = first.select("broadcast_id", *MINUTE, F.col("play.batch_id").cast("long").alias("origin"), "play.band_name", "play.song_name")
+    first = stored(first, "regained")  # three tables are made from it
     song_ids = stored_song_ids(staying(store.song).unionByName(songs)).join(stored_band_ids(names), "band_id")
     rows = {
         "regained": first.select("broadcast_id", "origin"),
@@ -63,10 +65,24 @@ def withdraw_load(spark: SparkSession, store_dir: str, batch_id: int, base: Stor
 
 
 def in_batches(plays: DataFrame, batches: int = 4) -> DataFrame:
-    """Plays with the `batch` they belong to: equal shares of the rows in `seq` order."""
-    numbered = dense_ids(plays, ["seq"], "_n")
+    """Plays with the `batch` they belong to: equal shares of the rows in `seq` order.
+
+    Only the seq values are numbered. Copies of a play on both sides of a border
+    are told apart by counting them.
+    """
+    numbered = dense_ids(plays.select("seq"), ["seq"], "_n")
     share = F.floor((F.col("_n") - 1) * batches / F.lit(max(numbered.count(), 1)))
-    return numbered.withColumn("batch", (share + 1).cast("int")).drop("_n")
+    labels = numbered.withColumn("batch", (share + 1).cast("int"))
+    found = plays.withColumn("batch", batch_of_seq(labels))
+    borders = [r[0] for r in labels.groupBy("batch").agg(F.min("seq")).collect()]
+    copies = labels.where(F.col("seq").isin(borders)).groupBy("seq").agg(F.min("_n").alias("_first"), F.countDistinct("batch").alias("_batches"))
+    split = {r["seq"]: r["_first"] for r in copies.where("_batches > 1").collect()}
+    if not split:
+        return found
+    first = F.element_at(F.create_map(*(F.lit(v) for pair in split.items() for v in pair)), F.col("seq"))
+    apart = F.coalesce(F.col("seq").isin(list(split)), F.lit(False))
+    counted = plays.where(apart).withColumn("_n", first + F.row_number().over(Window.partitionBy("seq").orderBy("seq")) - 1)
+    return found.where(~apart).unionByName(counted.withColumn("batch", (share + 1).cast("int")).drop("_n"))
 
 
 def load_and_withdraw(spark: SparkSession, store_dir: str, labelled: DataFrame, base: Store, withdrawn: int, batches: int = 4) -> DataFrame:
@@ -79,9 +95,8 @@ def load_and_withdraw(spark: SparkSession, store_dir: str, labelled: DataFrame,
         append_plays(spark, store_dir, labelled.where(F.col("batch") == batch).drop("batch"), batch, base, revocable=True)
     withdraw_load(spark, store_dir, withdrawn, base)
     regained = spark.read.parquet(f"{store_dir}/regained").select("broadcast_id", "origin")
-    minutes = open_store(spark, store_dir).broadcast.join(regained, "broadcast_id", "left").select(*MINUTE, "origin")
     claimed = claimed_in_store(spark, store_dir, 0, base, keep_batch=True)
-    return claimed.join(minutes, MINUTE).select(
+    return claimed.join(regained, "broadcast_id", "left").select(
         *MINUTE, "band_name", "song_name", F.coalesce("origin", "batch_id").cast("int").alias("batch"), F.col("origin").isNotNull().alias("regained")
     )
 

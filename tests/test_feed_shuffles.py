@@ -2,7 +2,7 @@
 
 from playlog import schemas
 from playlog.operators import audit
-from playlog.plans import feed, loading, models
+from playlog.plans import feed, loading, models, withdrawal
 from playlog.sources.store import empty_store
 
 
@@ -43,3 +43,13 @@ def test_slot_conflicts(spark):
 
 def test_splitting_plays_into_quarters_moves_none(spark):
     assert "Exchange" not in loading.seq_quartiles(some_plays(spark))._jdf.queryExecution().executedPlan().toString()
+
+
+def test_splitting_rows_into_equal_shares_moves_none(spark):
+    assert "Exchange" not in withdrawal.in_batches(some_plays(spark))._jdf.queryExecution().executedPlan().toString()
+
+
+def test_copies_of_a_play_may_fall_into_two_batches(spark):
+    plays = spark.createDataFrame([(s,) for s in (1, 1, 1, 1, 1, 2, 3, 4)], "seq long")
+    found = withdrawal.in_batches(plays).orderBy("batch", "seq").collect()
+    assert [tuple(r) for r in found] == [(1, 1), (1, 1), (1, 2), (1, 2), (1, 3), (2, 3), (3, 4), (4, 4)]
