@@ -42,6 +42,18 @@ def test_seq_orders_by_fetch_then_page_then_row(spark):
     assert order == sorted(order)
 
 
+def test_the_load_order_is_not_stored_a_second_time(spark):
+    path = scratch_path(spark, "test-extract")
+    ex = extract.materialize(extract.extract_pages(golden_pages(spark), stations(spark, "UTC")), path)
+    assert "seq" in ex.columns and "seq" not in spark.read.parquet(path).columns
+
+
+def test_rows_of_odd_markup(spark):
+    made = "<tr>a<TR class='x'>b<i></tr >c<tr>d < e</tr>f<tr></tr><track>g<tr\n>h"  # made up for this test
+    found = spark.createDataFrame([(made,)], "t string").select(table_rows(F.col("t"))).first()[0]
+    assert found == ["a", "b<i>", "d < e", "", "h"]
+
+
 def _pages(spark, bodies, fetched=FETCHED):
     rows = [(i + 1, "main", URL, 0, fetched, body) for i, body in enumerate(bodies)]
     return spark.createDataFrame(rows, PAGES_SCHEMA)
