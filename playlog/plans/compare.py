@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playlog.operators.load import valid_plays
 from playlog.plans import reports
 from playlog.plans.feed import AIRING, SONG, airings, with_zone
 from playlog.plans.rankings import ranked
@@ -75,10 +76,13 @@ def source_agreement(page_plays: DataFrame, feed_plays: DataFrame, stations: Dat
     """Per station and local day, the airings that pages and feed share and those that only one has.
 
     A conflict is a minute that both sources fill, but never with the same song.
+    The plays of a minute come to one partition, where copies are dropped, songs
+    matched and the minute summed up.
     """
-    tagged = airings(page_plays).withColumn("on_pages", F.lit(1)).withColumn("in_feed", F.lit(0))
-    tagged = tagged.unionByName(airings(feed_plays).withColumn("on_pages", F.lit(0)).withColumn("in_feed", F.lit(1)))
-    found = tagged.groupBy(*AIRING).agg(F.max("on_pages").alias("p"), F.max("in_feed").alias("f"))
+    tagged = valid_plays(page_plays).select(*AIRING, F.lit(1).alias("on_pages"), F.lit(0).alias("in_feed"))
+    tagged = tagged.unionByName(valid_plays(feed_plays).select(*AIRING, F.lit(0).alias("on_pages"), F.lit(1).alias("in_feed")))
+    together = tagged.repartition("station", "broadcast_datetime")
+    found = together.groupBy(*AIRING).agg(F.max("on_pages").alias("p"), F.max("in_feed").alias("f"))
     minutes = found.groupBy("station", "broadcast_datetime").agg(
         F.sum(F.col("p") * F.col("f")).alias("in_both"),
         F.sum(F.col("p") * (1 - F.col("f"))).alias("only_pages"),

@@ -2,7 +2,7 @@
 
 from playlog import schemas
 from playlog.operators import audit
-from playlog.plans import feed, loading, models, withdrawal
+from playlog.plans import compare, feed, loading, models, withdrawal
 from playlog.sources.store import empty_store
 
 
@@ -32,6 +32,12 @@ def test_back_to_back_repeats(spark):
     assert shuffles(feed.back_to_back_repeats(some_plays(spark))) == 1
 
 
+def test_source_agreement(spark):
+    stations = spark.createDataFrame([("a", "", "UTC", None, None)], schemas.STATIONS)
+    found = compare.source_agreement(some_plays(spark), some_plays(spark), stations)
+    assert shuffles(found) <= 3  # all plays once, then stations and days
+
+
 def test_transitions(spark):
     assert shuffles(models.station_transitions(some_plays(spark))) <= 3  # airings, then one row per station and day
 
