@@ -32,6 +32,10 @@ def test_back_to_back_repeats(spark):
     assert shuffles(feed.back_to_back_repeats(some_plays(spark))) == 1
 
 
+def test_clusters_are_returned_without_counting_the_feed_again(spark):
+    assert shuffles(models.station_clusters(some_plays(spark), k=2)) == 0
+
+
 def test_source_agreement(spark):
     stations = spark.createDataFrame([("a", "", "UTC", None, None)], schemas.STATIONS)
     found = compare.source_agreement(some_plays(spark), some_plays(spark), stations)
