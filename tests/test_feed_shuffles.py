@@ -32,6 +32,17 @@ def test_back_to_back_repeats(spark):
     assert shuffles(feed.back_to_back_repeats(some_plays(spark))) == 1
 
 
+def test_repeats_hold_no_table_of_all_airings(spark):
+    plan = feed.back_to_back_repeats(some_plays(spark))._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan
+
+
+def test_copies_of_an_airing_are_no_repeats(spark):
+    plays = spark.createDataFrame([("a", 0, "b", "c", t) for t in (0, 0, 600, 600, 600, 9000)], schemas.PLAYS)
+    assert [tuple(r) for r in feed.back_to_back_repeats(plays).collect()] == [("a", "b", "c", 0, 600)]
+    assert [(r.airings, r.min_gap) for r in feed.repeat_interval(plays).collect()] == [(3, 10)]
+
+
 def test_clusters_are_returned_without_counting_the_feed_again(spark):
     assert shuffles(models.station_clusters(some_plays(spark), k=2)) == 0
 
